@@ -127,3 +127,59 @@ def reconcile_sales_to_orders(spark: SparkSession, root: str) -> DataFrame:
     totals = order_totals_op(t["shop_orders"], t["shop_order_lines"], t["shop_products"])
     facts = build_warehouse_facts_view(t)
     return S.reconcile_sales_to_orders(totals, facts)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str,
+                                       lg_k: int = 14) -> DataFrame:
+    """Approximate distinct buying customers per month.
+
+    Each month keeps a HyperLogLog sketch (2^lg_k buckets, about 0.8% error
+    at 14; exact while a month has few customers). Sketches are partial
+    aggregates, so a hot customer costs nothing extra, and they merge, so
+    daily sketches could be rolled up to months without rescanning orders.
+    """
+    orders = read_feeds(spark, root, ["shop_orders"])["shop_orders"]
+    return (orders.filter(F.col("customer_id").isNotNull())
+            .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double")
+                 .alias("approx_customers")))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str,
+                                 accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals."""
+    t = read_feeds(spark, root, ["shop_orders", "shop_order_lines", "shop_products"])
+    totals = order_totals_op(t["shop_orders"], t["shop_order_lines"], t["shop_products"]) \
+        .filter(F.col("total_price").isNotNull())
+    qs = [0.5, 0.9, 0.99]
+    values = totals.agg(F.percentile_approx(F.col("total_price").cast("double"), qs, accuracy)
+                        .alias("v"))
+    return values.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
+                                                F.col("v").alias("value"))).alias("z")) \
+        .select(F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records grouped into one person by shared email or phone."""
+    from loam.operators.identity import identity_clusters
+
+    return identity_clusters(read_feeds(spark, root, ["shop_customers"])["shop_customers"])
+
+
+def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
+    """Categories for products without a known one, learned from name and description."""
+    from loam.operators import learning as L
+
+    t = read_feeds(spark, root, ["shop_products", "shop_categories"])
+    labelled = L.labelled_products(t["shop_products"], t["shop_categories"])
+    model = L.train_category_model(labelled)
+    return L.predict_category(model, L.unlabelled_products(t["shop_products"],
+                                                           t["shop_categories"]))
+
+
+def forecast_monthly_demand(spark: SparkSession, root: str, alpha: float = 0.3) -> DataFrame:
+    """Next month's units per product by exponential smoothing of monthly sales."""
+    from loam.operators import learning as L
+
+    sale, _ = _sale(spark, root)
+    return L.forecast_next_month(L.monthly_units(sale), alpha)
