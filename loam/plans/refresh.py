@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,20 @@ COMMIT_STEP = "_committed"
 class WarehouseStore:
     spark: SparkSession
     root: str
-
-    def _journal(self) -> DataFrame | None:
-        return read_optional(self.spark, f"{self.root}/_journal")
+    _rows: list | None = None
 
     def journal_rows(self) -> list[tuple[str, str, int]]:
-        """(run, step, rows) for every recorded step; one row per step, so small."""
-        j = self._journal()
-        if j is None:
-            return []
-        return [(r["run"], r["step"], r["rows"]) for r in
+        """(run, step, rows) for every recorded step; one row per step, so small.
+
+        Read once per store; steps this store records are added as it goes.
+        """
+        if self._rows is None:
+            j = read_optional(self.spark, f"{self.root}/_journal")
+            self._rows = [] if j is None else [
+                (r["run"], r["step"], r["rows"]) for r in
                 j.select(F.col("run").cast("string"), F.col("step").cast("string"),
                          "rows").collect()]
+        return self._rows
 
     def committed_runs(self) -> set[str]:
         return {run for run, step, _ in self.journal_rows() if step == COMMIT_STEP}
@@ -71,34 +74,42 @@ class WarehouseStore:
         path = f"{self.root}/{table}/load_run={run}"
         rows.select(*WAREHOUSE[table].names).write.mode("overwrite").parquet(path)
         written = self.spark.read.parquet(path)
-        _check(table, written, self, run)
-        n = written.count()
+        n = _check(table, written, self, run)
         self._record(run, table, n)
         return n
 
     def _record(self, run: str, step: str, rows: int) -> None:
         (self.spark.createDataFrame([(rows,)], "rows long").coalesce(1).write.mode("overwrite")
          .parquet(f"{self.root}/_journal/run={run}/step={step}"))
+        self.journal_rows().append((run, step, rows))
 
     def commit(self, run: str) -> None:
         self._record(run, COMMIT_STEP, 0)
 
 
-def _check(table: str, written: DataFrame, store: WarehouseStore, run: str) -> None:
-    """Not-null, uniqueness and references of a step's rows, before it is recorded."""
+def _check(table: str, written: DataFrame, store: WarehouseStore, run: str) -> int:
+    """Not-null, uniqueness and references of a step's rows, before it is recorded.
+
+    All checks and the row count run as one job; returns the row count.
+    """
     spec = WAREHOUSE[table]
-    problems = []
-    if not I.not_null_violations(written, table, spec.key, spec.required).isEmpty():
-        problems.append("NULL in a required column")
-    if not I.unique_violations(written, table, [spec.key, *spec.unique]).isEmpty():
-        problems.append("repeated key")
+    found = [written.groupBy().count().select(F.lit("rows").alias("kind"), "count"),
+             I.not_null_violations(written, table, spec.key, spec.required).groupBy().count()
+             .select(F.lit("NULL in a required column").alias("kind"), "count"),
+             I.unique_violations(written, table, [spec.key, *spec.unique]).groupBy().count()
+             .select(F.lit("repeated key").alias("kind"), "count")]
     for ref in spec.references:
         parent = store.visible(ref.parent, run)
-        if parent is not None and not I.foreign_key_violations(
-                written, table, spec.key, ref.column, parent, ref.parent_key).isEmpty():
-            problems.append(f"{ref.column} names no {ref.parent} row")
+        if parent is not None:
+            found.append(I.foreign_key_violations(written, table, spec.key, ref.column, parent,
+                                                  ref.parent_key).groupBy().count()
+                         .select(F.lit(f"{ref.column} names no {ref.parent} row").alias("kind"),
+                                 "count"))
+    counts = dict(reduce(DataFrame.unionByName, found).collect())
+    problems = [kind for kind, n in counts.items() if kind != "rows" and n]
     if problems:
         raise ValueError(f"{table}: " + "; ".join(problems))
+    return counts["rows"]
 
 
 def _step_rows(step: str, t: dict[str, DataFrame], store: WarehouseStore, run: str,
