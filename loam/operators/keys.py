@@ -1,11 +1,14 @@
 """Dense, repeatable positions and surrogate keys without a single-partition window.
 
 A global ``row_number()`` pulls every row into one task. Instead rows are
-range-partitioned on the ordering columns, the bucketed rows are materialised
-(range bounds are sampled, so a recomputation could move rows between
-buckets), each bucket is counted, and a row's position is the running count of
-earlier buckets plus its ``row_number`` inside its bucket. Only the per-bucket
-counts (one row per bucket) are broadcast.
+range-partitioned on the ordering columns and sorted inside each partition;
+a row's ordinal inside its partition comes from ``monotonically_increasing_id``
+(partition index in the upper bits, the row's place in the partition in the
+lower 33). The bucketed rows are materialised, because range bounds are
+sampled and a recomputation could move rows between buckets; each bucket is
+counted, and a row's position is the running count of earlier buckets plus
+its ordinal. That is one shuffle of the data; only the per-bucket counts (one
+row per bucket) are broadcast.
 """
 
 from __future__ import annotations
@@ -32,8 +35,12 @@ def with_positions(df: DataFrame, order_by, name: str = "position", after: int |
     spark = df.sparkSession
     order = _order_exprs(order_by)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.spark_partition_id()
     bucketed = cut_lineage(
-        df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()))
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_bucket", part)
+        .withColumn("_ordinal", F.monotonically_increasing_id()
+                    - F.shiftleft(part.cast("long"), 33)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per bucket: a window without partitioning is fine here.
     offsets = counts.select(
@@ -41,13 +48,11 @@ def with_positions(df: DataFrame, order_by, name: str = "position", after: int |
         F.coalesce(F.sum("_rows").over(
             Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
     after_col = after if isinstance(after, Column) else F.lit(after)
     return (bucketed
-            .withColumn("_rn", F.row_number().over(within))
             .join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (after_col + F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop("_bucket", "_offset", "_rn"))
+            .withColumn(name, (after_col + F.col("_offset") + F.col("_ordinal") + 1).cast("long"))
+            .drop("_bucket", "_offset", "_ordinal"))
 
 
 def assign_keys(df: DataFrame, name: str, order_by, after: int | Column = 0) -> DataFrame:

@@ -70,14 +70,28 @@ def rental_revenue_by_month(counted: DataFrame) -> DataFrame:
                  .alias("line_days")))
 
 
+def top_k_per_group(df: DataFrame, group: str, order, k: int, spread_by: str,
+                    buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, as column ``rank``.
+
+    Exact and without one task per group: rows are first ranked inside
+    (group, hash bucket of ``spread_by``) and only each bucket's first ``k``
+    survive; the global first ``k`` of a group are among them, so the final
+    window per group sees at most ``k * buckets`` rows however large it is.
+    """
+    bucket = F.pmod(F.xxhash64(spread_by), F.lit(buckets))
+    local = Window.partitionBy(group, bucket).orderBy(*order)
+    trimmed = df.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k)
+    final = Window.partitionBy(group).orderBy(*order)
+    return (trimmed.withColumn("rank", F.row_number().over(final)).filter(F.col("rank") <= k)
+            .drop("_r"))
+
+
 def top_products_by_revenue(sale: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     per_year = (sale.groupBy(F.year("date").alias("year"), "product_id")
                 .agg(F.sum("amount").alias("revenue")))
-    # The window sees one row per (year, product), bounded by the catalogue.
-    ranked = per_year.withColumn(
-        "rank", F.row_number().over(
-            Window.partitionBy("year").orderBy(F.col("revenue").desc(), F.col("product_id"))))
-    top = ranked.filter(F.col("rank") <= k)
+    top = top_k_per_group(per_year, "year", [F.col("revenue").desc(), F.col("product_id")], k,
+                          "product_id")
     return (top.join(products.select("product_id", "product_name"), "product_id", "left")
             .select("year", F.col("rank").cast("int").alias("rank"), "product_id",
                     "product_name", F.col("revenue").cast(REVENUE).alias("revenue")))

@@ -215,21 +215,33 @@ def fact_lines_rental(lines: DataFrame, rentals: DataFrame, customers: DataFrame
 FACT_SKIP_KEY = ["customer_key", "product_id", "date_key"]
 
 
+def _unseen_facts(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Candidates whose (customer, product, date) has no fact yet.
+
+    Existing facts are first cut down to the dates the candidates carry (a
+    broadcast of at most one row per calendar day), so an incremental load
+    reads the key columns of recent facts, not of the whole history.
+    """
+    if existing is None:
+        return candidates
+    dates = F.broadcast(candidates.select("date_key").distinct())
+    recent = existing.select(*FACT_SKIP_KEY).join(dates, "date_key", "left_semi")
+    return new_rows(candidates, recent, FACT_SKIP_KEY)
+
+
 def load_fact_sales(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New sales facts: lines whose (customer, product, date) is not loaded yet.
 
     Lines sharing that triple in one batch all load; a later line with a
     triple loaded by an earlier batch is skipped.
     """
-    fresh = new_rows(candidates, existing, FACT_SKIP_KEY)
-    return assign_keys(fresh, "sales_id", ["order_detail_id"],
+    return assign_keys(_unseen_facts(candidates, existing), "sales_id", ["order_detail_id"],
                        after=max_key(existing, "sales_id"))
 
 
 def load_fact_rental(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    fresh = new_rows(candidates, existing, FACT_SKIP_KEY)
-    return assign_keys(fresh, "rental_fact_id", ["rental_detail_id"],
-                       after=max_key(existing, "rental_fact_id"))
+    return assign_keys(_unseen_facts(candidates, existing), "rental_fact_id",
+                       ["rental_detail_id"], after=max_key(existing, "rental_fact_id"))
 
 
 def describe_sales(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,

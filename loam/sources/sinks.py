@@ -38,17 +38,20 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str],
-                    cluster_by: Sequence[str], mode: str = "overwrite") -> None:
+                    cluster_by: Sequence[str], tie_break: Sequence[str] = (),
+                    mode: str = "overwrite") -> None:
     """Partition folders by ``partition_by``; rows sorted by ``cluster_by`` inside each file.
 
-    Rows are range-partitioned on (partition columns, cluster columns) so
-    each task writes a few partition folders with sorted, non-overlapping
-    files: readers prune folders by partition value and skip row groups by
-    the Parquet min/max statistics of the cluster columns.
+    Rows are range-partitioned on (partition columns, cluster columns,
+    tie-break columns) so each task writes a few partition folders with
+    sorted, non-overlapping files: readers prune folders by partition value
+    and skip row groups by the Parquet min/max statistics of the cluster
+    columns. The tie-break (a unique column) lets the rows of one hot cluster
+    value spread over several tasks instead of one.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in (*partition_by, *cluster_by)]
-    (df.repartitionByRange(n, *keys)
-     .sortWithinPartitions(*partition_by, *cluster_by)
+    order = [*partition_by, *cluster_by, *tie_break]
+    (df.repartitionByRange(n, *[F.col(c) for c in order])
+     .sortWithinPartitions(*order)
      .write.mode(mode).partitionBy(*partition_by).parquet(path))

@@ -73,3 +73,14 @@ def test_completed_years_on_birthdays(spark):
          (dt.date(1990, 6, 15), dt.date(2015, 6, 15))], "b date, d date")
     assert [r.a for r in rows.select(completed_years("b", "d").alias("a")).collect()] == \
         [24, 25, 25]
+
+
+def test_sql_functions(spark):
+    from loam.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    register_sql_functions(spark)  # repeatable
+    row = spark.sql("SELECT validate_rental_dates(DATE'2020-01-01', DATE'2020-01-03') AS v, "
+                    "validate_rental_dates(NULL, DATE'2020-01-03') AS n, "
+                    "calculate_rental_days(DATE'2020-01-05', DATE'2020-01-01') AS d").first()
+    assert (row.v, row.n, row.d) == (True, False, -4)

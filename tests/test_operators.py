@@ -130,7 +130,10 @@ def _changes(spark, rows):
 def test_history_chain_and_no_ops(spark):
     a, b = Decimal("2.00"), Decimal("3.00")
     products = _products(spark, [(1, "Fern", 1, 1, a, 5, None), (2, "Moss", 1, 1, a, 5, "x")])
-    t = lambda d: dt.datetime(2024, 1, d)
+
+    def t(day: int) -> dt.datetime:
+        return dt.datetime(2024, 1, day)
+
     changes = _changes(spark, [
         (10, 1, t(2), "Fern", 1, 1, b, 5, None),       # price A -> B
         (11, 1, t(3), "Fern", 1, 1, a, 5, None),       # and back to A
