@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loam.functions.scalar import HISTORY_START, OPEN_END, instant, is_true
 from loam.operators.keys import assign_keys, max_key
+from loam.session import cut_lineage
 from loam.tables import TRACKED
 
 HISTORY_COLS = ("product_history_id", "product_id", *TRACKED, "start_date", "end_date",
@@ -147,10 +148,11 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
                                        F.lit(None).cast("long").alias("product_history_id"))))
     first = with_neighbours(seq, "product_id", "ts", "tie", TRACKED)
     kept = first.filter(F.col("_prev").isNull() | differs()).drop("_prev", "_next_ts")
-    ended = with_neighbours(kept, "product_id", "ts", "tie", ["tie"]).select(
+    # Both the kept and the newly opened versions read this; materialise once.
+    ended = cut_lineage(with_neighbours(kept, "product_id", "ts", "tie", ["tie"]).select(
         "product_history_id", "product_id", *TRACKED, F.col("ts").alias("start_date"),
         F.coalesce(F.col("_next_ts"), instant(OPEN_END)).alias("end_date"),
-        F.col("_next_ts").isNull().alias("current_flag"))
+        F.col("_next_ts").isNull().alias("current_flag")))
     existing = ended.filter(F.col("product_history_id").isNotNull())
     opened = assign_keys(ended.filter(F.col("product_history_id").isNull())
                          .drop("product_history_id"),

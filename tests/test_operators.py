@@ -169,3 +169,25 @@ def test_change_before_current_version_is_refused(spark):
     except ValueError:
         return
     raise AssertionError("a back-dated change was applied")
+
+
+def test_update_helpers(spark):
+    from loam.operators.relational import lookup_scalar, update_from, update_where
+
+    target = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, None, "c")],
+                                   "k long, v int, s string")
+    source = spark.createDataFrame([(1, 99), (3, 7)], "k long, nv int")
+    got = sorted(tuple(r) for r in update_from(target, source, ["k"],
+                                               {"v": F.col("nv")}).collect())
+    assert got == [(1, 99, "a"), (2, 20, "b"), (3, 7, "c")]
+    swapped = update_where(target, F.col("v") > 15, {"v": F.col("v") * 2, "s": F.lit("big")})
+    assert sorted(tuple(r) for r in swapped.collect()) == [(1, 10, "a"), (2, 40, "big"),
+                                                            (3, None, "c")]
+    one = target.select(lookup_scalar(target, F.col("s") == "b", "v").alias("x")).first().x
+    none = target.select(lookup_scalar(target, F.col("s") == "zz", "v").alias("x")).first().x
+    assert (one, none) == (20, None)
+    try:
+        target.select(lookup_scalar(target, F.col("k") > 1, "v")).collect()
+    except Exception:
+        return
+    raise AssertionError("a lookup matching several rows did not fail")
