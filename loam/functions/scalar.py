@@ -49,12 +49,17 @@ def date_parts(c: str | Column) -> list[Column]:
 def money(*factors: str | Column, precision: int = 10) -> Column:
     """Exact product of a decimal amount and integer factors, stored as decimal(p,2).
 
-    ANSI mode makes an amount that does not fit an error rather than a NULL.
+    An amount that does not fit is an error, not a NULL, whatever the
+    session's ANSI setting.
     """
-    expr = col(factors[0])
+    expr = col(factors[0]).cast("decimal(38,2)")
     for f in factors[1:]:
         expr = expr * col(f)
-    return expr.cast(f"decimal({precision},2)")
+    limit = F.lit(10 ** (precision - 2)).cast("decimal(38,2)")
+    return F.when(F.abs(expr) >= limit,
+                  F.raise_error(F.concat(F.lit(f"amount does not fit decimal({precision},2): "),
+                                         expr.cast("string")))
+                  ).otherwise(expr).cast(f"decimal({precision},2)")
 
 
 def instant(value: str) -> Column:

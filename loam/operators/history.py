@@ -25,11 +25,11 @@ from loam.tables import TRACKED
 
 HISTORY_COLS = ("product_history_id", "product_id", *TRACKED, "start_date", "end_date",
                 "current_flag")
-_DAY_MICROS = 86_400_000_000
 
 
 def _day(ts: str) -> Column:
-    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(_DAY_MICROS))
+    """Calendar day number of a timestamp without zone (no session time zone involved)."""
+    return F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date"))
 
 
 def with_neighbours(df: DataFrame, key: str, ts: str, tie: str,

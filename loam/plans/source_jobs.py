@@ -54,23 +54,27 @@ def appended_batches(spark: SparkSession, table: str) -> set[str]:
     return set() if done is None else {r["id"] for r in done.select("id").collect()}
 
 
-def append_batch(df: DataFrame, table: str, batch: str, done: set[str] | None = None) -> bool:
-    """Append one extraction batch to ``table`` unless it is already there.
-
-    A batch lands in its own ``batch=<id>`` folder, written with overwrite,
-    and is recorded in ``_batches`` only after the write; re-appending a
-    recorded batch is skipped, and a batch cut short is written again.
-    Returns whether the batch was written.
+def append_batches(df: DataFrame, table: str, batch_col: str) -> list[str]:
+    """Append the batches in ``df`` (named by ``batch_col``) that ``table`` lacks.
+
+    New batches are written in one job into their own ``batch=<id>``
+    partitions, replacing only those partitions, and are recorded in
+    ``_batches`` after the write. A batch already recorded is skipped; one
+    whose write was cut short is simply written again. Returns the ids
+    written.
     """
     spark = df.sparkSession
-    done = appended_batches(spark, table) if done is None else done
-    if batch in done:
-        return False
-    df.write.mode("overwrite").parquet(f"{table}/data/batch={batch}")
-    spark.createDataFrame([(batch,)], "id string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{table}/_batches/batch={batch}")
-    done.add(batch)
-    return True
+    done = appended_batches(spark, table)
+    fresh = df.filter(~F.col(batch_col).isin(sorted(done))) if done else df
+    ids = sorted(r[0] for r in fresh.select(batch_col).distinct().collect())  # one per batch
+    if not ids:
+        return []
+    (fresh.withColumnRenamed(batch_col, "batch").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+     .parquet(f"{table}/data"))
+    spark.createDataFrame([(i,) for i in ids], "id string").coalesce(1) \
+        .write.mode("append").parquet(f"{table}/_batches")
+    return ids
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
@@ -78,20 +82,21 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
     batches = spark.read.parquet(f"{table}/_batches").select(F.col("id").alias("batch"))
     return (spark.read.parquet(f"{table}/data")
             .withColumn("batch", F.col("batch").cast("string"))
-            .join(batches, "batch", "left_semi").drop("batch"))
+            .join(F.broadcast(batches), "batch", "left_semi").drop("batch"))
 
 
 def append_order_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Orders appended month by month of extraction; the first batch is sent twice."""
+    """Orders appended in monthly extraction batches, in month order.
+
+    The first month arrives on its own and is then sent again (it adds
+    nothing); the remaining months arrive together and land in one job.
+    """
     orders = read_table(spark, root, "shop_orders").withColumn(
-        "_month", F.date_format("extracted_at", "yyyy-MM"))
-    months = [r["_month"] for r in orders.select("_month").distinct().orderBy("_month")
-              .collect()]  # one row per calendar month
+        "_batch", F.concat(F.lit("m"), F.date_format("extracted_at", "yyyy-MM")))
+    first = orders.select(F.min("_batch")).first()[0]
     table = f"{out or run_dir(spark, 'order_batches')}/shop_orders"
-    done = appended_batches(spark, table)
-    for i, month in enumerate(months):
-        batch = orders.filter(F.col("_month") == month).drop("_month")
-        append_batch(batch, table, f"m{month}", done)
-        if i == 0:
-            append_batch(batch, table, f"m{month}", done)  # a re-sent batch adds nothing
+    opening = orders.filter(F.col("_batch") == first)
+    append_batches(opening, table, "_batch")
+    append_batches(opening, table, "_batch")
+    append_batches(orders, table, "_batch")
     return read_appended(spark, table).select(*FEEDS["shop_orders"].names)

@@ -61,7 +61,8 @@ def start_product_history(changes: DataFrame, products: DataFrame, history_path:
         base = products.filter(bucket_of("product_id", buckets).isin(touched))
         rebuilt = _keyed(H.build_history(base, log.drop("bucket", "batch_id"), as_of), buckets)
         # Dynamic partition overwrite replaces only the touched buckets.
-        rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(history_path)
+        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(history_path))
 
     writer = (changes.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

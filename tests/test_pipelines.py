@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from loam.plans.ingest import cleansed_feeds, ingest_operational_tables
-from loam.plans.source_jobs import append_batch, read_appended
+from loam.plans.source_jobs import append_batches, read_appended
 from loam.plans.refresh import refresh, table_totals
 from loam.sources.csv import read_csv_feed, write_csv_feed
 from loam.tables import FEEDS
@@ -67,9 +67,21 @@ def test_csv_wrong_type_fails(spark):
 
 def test_batches_append_once(spark):
     table = _fresh(spark)
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
-    b = spark.createDataFrame([(3, "z")], "id long, v string")
-    assert append_batch(a, table, "m1") is True
-    assert append_batch(a, table, "m1") is False
-    assert append_batch(b, table, "m2") is True
-    assert sorted(r.id for r in read_appended(spark, table).collect()) == [1, 2, 3]
+    a = spark.createDataFrame([(1, "x", "m1"), (2, "y", "m1")], "id long, v string, b string")
+    b = spark.createDataFrame([(3, "z", "m2"), (4, "w", "m3")], "id long, v string, b string")
+    assert append_batches(a, table, "b") == ["m1"]
+    assert append_batches(a, table, "b") == []
+    assert append_batches(a.unionByName(b), table, "b") == ["m2", "m3"]
+    assert sorted(r.id for r in read_appended(spark, table).collect()) == [1, 2, 3, 4]
+
+
+def test_star_schema_revenue_adds_up_to_the_facts(spark, small):
+    from pyspark.sql import functions as F
+
+    from loam.plans import warehouse_jobs
+
+    by_category = warehouse_jobs.warehouse_revenue_by_category_quarter(spark, small)
+    facts = warehouse_jobs.load_fact_sales(spark, small)
+    a = by_category.agg(F.sum("revenue"), F.sum("units"), F.sum("facts")).first()
+    b = facts.agg(F.sum("total_price"), F.sum("quantity"), F.count(F.lit(1))).first()
+    assert (a[0], a[1], a[2]) == (b[0], b[1], b[2])
