@@ -24,11 +24,13 @@ REVENUE = "decimal(20,2)"
 
 
 def sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """order_detail_id, order_id, customer_id, date, product_id, quantity, price, amount."""
+    """order_detail_id, order_id, customer_id, date, product_id, quantity, price, amount,
+    and the product's category_id and supplier_id (pruned away when unused)."""
     good_lines = lines.filter(F.col("quantity") > 0).select(
         "order_detail_id", "order_id", "product_id", "quantity")
     heads = orders.select("order_id", "customer_id", F.col("order_date").alias("date"))
-    priced = products.filter(F.col("price") > 0).select("product_id", "price")
+    priced = products.filter(F.col("price") > 0).select("product_id", "price", "category_id",
+                                                        "supplier_id")
     return (good_lines.join(heads, "order_id").join(priced, "product_id")
             .withColumn("amount", F.col("price") * F.col("quantity")))
 
@@ -45,20 +47,19 @@ def rental_lines_counted(lines: DataFrame, rentals: DataFrame, products: DataFra
             .withColumn("amount", F.col("price") * F.col("quantity") * F.col("days")))
 
 
-def revenue_by_category_quarter(sale: DataFrame, products: DataFrame,
-                                categories: DataFrame) -> DataFrame:
-    per_product = (sale.groupBy("product_id", F.year("date").alias("year"),
-                                F.quarter("date").alias("quarter"))
-                   .agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"),
-                        F.count(F.lit(1)).alias("lines")))
-    named = (products.select("product_id", "category_id")
-             .join(F.broadcast(categories.select("category_id", "category_name")),
-                   "category_id", "left"))
-    return (per_product.join(named, "product_id", "left")
-            .groupBy("category_name", "year", "quarter")
-            .agg(F.sum("revenue").cast(REVENUE).alias("revenue"),
-                 F.sum("units").cast("long").alias("units"),
-                 F.sum("lines").cast("long").alias("lines")))
+def revenue_by_category_quarter(sale: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue, units and lines per category name and calendar quarter.
+
+    The category comes with the sale's product; the category table is
+    broadcast (a fixed handful of rows), so one aggregation is all it takes.
+    """
+    names = F.broadcast(categories.select("category_id", "category_name"))
+    return (sale.join(names, "category_id", "left")
+            .groupBy("category_name", F.year("date").alias("year"),
+                     F.quarter("date").alias("quarter"))
+            .agg(F.sum("amount").cast(REVENUE).alias("revenue"),
+                 F.sum("quantity").cast("long").alias("units"),
+                 F.count(F.lit(1)).alias("lines")))
 
 
 def rental_revenue_by_month(counted: DataFrame) -> DataFrame:
@@ -125,12 +126,9 @@ def revenue_rollup_year_quarter_month(sale: DataFrame) -> DataFrame:
     return rolled.select("year", "quarter", "month", level.cast("int").alias("level"), "revenue")
 
 
-def supplier_revenue_share(sale: DataFrame, products: DataFrame,
-                           suppliers: DataFrame) -> DataFrame:
-    per_product = sale.groupBy("product_id").agg(F.sum("amount").alias("revenue"))
-    total = per_product.select(F.sum("revenue")).scalar()
-    per_supplier = (per_product.join(products.select("product_id", "supplier_id"), "product_id")
-                    .groupBy("supplier_id").agg(F.sum("revenue").alias("revenue")))
+def supplier_revenue_share(sale: DataFrame, suppliers: DataFrame) -> DataFrame:
+    per_supplier = sale.groupBy("supplier_id").agg(F.sum("amount").alias("revenue"))
+    total = per_supplier.select(F.sum("revenue")).scalar()
     return (per_supplier.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id")
             .select("supplier_id", "supplier_name", F.col("revenue").cast(REVENUE).alias("revenue"),
                     (F.col("revenue").cast("double") / total.cast("double")).alias("share")))

@@ -23,7 +23,7 @@ def _sale(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFram
 def revenue_by_category_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Sales revenue, units and lines per category and calendar quarter."""
     sale, t = _sale(spark, root)
-    return S.revenue_by_category_quarter(sale, t["shop_products"], t["shop_categories"])
+    return S.revenue_by_category_quarter(sale, t["shop_categories"])
 
 
 def rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def revenue_rollup_year_quarter_month(spark: SparkSession, root: str) -> DataFra
 def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Each supplier's revenue and its share of all sales revenue."""
     sale, t = _sale(spark, root)
-    return S.supplier_revenue_share(sale, t["shop_products"], t["shop_suppliers"])
+    return S.supplier_revenue_share(sale, t["shop_suppliers"])
 
 
 def customer_rfm_scores(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
