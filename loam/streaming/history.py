@@ -2,11 +2,19 @@
 
 The history table is partitioned into product buckets. Each micro-batch
 appends its messages to a change log (under ``batch_id=<n>``, by bucket) and
-rebuilds the history of only the buckets it touched, from the catalogue and
-the whole log of those buckets, replacing those bucket partitions. Because a
-bucket is rebuilt from the log, a change that arrives late is placed by its
-own timestamp, a re-delivered message counts once, and replaying a batch
-after a restart gives the same table.
+replaces only the buckets it touched:
+
+* messages already in the log (re-deliveries) are dropped;
+* a product whose new changes all come after its current version gets them
+  applied to that current version, so the work is proportional to the
+  touched buckets' history, not to the whole log;
+* a product with a late change (dated at or before its current version) is
+  rebuilt from the catalogue and its own changes in the log, so the change
+  lands by its own timestamp.
+
+Replaying a batch after a restart gives the same table: the log partition
+and the bucket partitions are overwritten, and the rebuild rules are the
+same.
 """
 
 from __future__ import annotations
@@ -18,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loam.functions.scalar import HISTORY_START
 from loam.operators import history as H
+from loam.session import cut_lineage
 from loam.tables import FEEDS
 
 
@@ -43,25 +52,42 @@ def start_product_history(changes: DataFrame, products: DataFrame, history_path:
                           log_path: str, checkpoint: str, buckets: int,
                           as_of: str = HISTORY_START,
                           available_now: bool = True) -> StreamingQuery:
+    """Keep the bucketed history at ``history_path`` current from a change stream.
+
+    ``initial_history`` must have written the catalogue's first versions.
+    """
     spark = changes.sparkSession
+    log_schema = (FEEDS["shop_product_changes"].schema
+                  .add("bucket", T.IntegerType()).add("batch_id", T.LongType()))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         logged = batch.dropDuplicates(["change_id"]).withColumn(
             "bucket", bucket_of("product_id", buckets))
         logged.write.mode("overwrite").partitionBy("bucket") \
             .parquet(f"{log_path}/batch_id={batch_id}")
-        touched = [r["bucket"] for r in
-                   spark.read.parquet(f"{log_path}/batch_id={batch_id}")
-                   .select("bucket").distinct().collect()]  # at most ``buckets`` values
+        arrived = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
+        touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         if not touched:
-            return
-        log = (spark.read.schema(FEEDS["shop_product_changes"].schema
-                                 .add("bucket", T.IntegerType()).add("batch_id", T.LongType()))
-               .parquet(log_path).filter(F.col("bucket").isin(touched)))
-        base = products.filter(bucket_of("product_id", buckets).isin(touched))
-        rebuilt = _keyed(H.build_history(base, log.drop("bucket", "batch_id"), as_of), buckets)
-        # Dynamic partition overwrite replaces only the touched buckets.
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            return  # at most ``buckets`` values above
+        log = (spark.read.schema(log_schema).parquet(log_path)
+               .filter(F.col("bucket").isin(touched)))
+        earlier = log.filter(F.col("batch_id") != batch_id)
+        fresh = (arrived.drop("bucket")
+                 .join(earlier.select("change_id"), "change_id", "left_anti"))
+        # Materialised, so the overwrite below does not read the files it replaces.
+        current_hist = cut_lineage(spark.read.parquet(history_path)
+                                   .filter(F.col("bucket").isin(touched)).drop("bucket"))
+        current = current_hist.filter("current_flag").select("product_id", "start_date")
+        late = (fresh.join(current, "product_id")
+                .filter(F.col("changed_at") <= F.col("start_date"))
+                .select("product_id").distinct())
+        applied = H.apply_changes(current_hist.join(late, "product_id", "left_anti"),
+                                  fresh.join(late, "product_id", "left_anti"))
+        rebuilt = H.build_history(
+            products.join(late, "product_id", "left_semi"),
+            log.join(late, "product_id", "left_semi").drop("bucket", "batch_id"), as_of)
+        (_keyed(applied.unionByName(rebuilt), buckets)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(history_path))
 
     writer = (changes.writeStream.foreachBatch(apply)
