@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from loam.plans import reports, operational_jobs, warehouse_jobs
+from jobs import JOBS
+from loam.plans import reports
+
+FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|CartesianProduct|BroadcastNestedLoopJoin")
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [reports.revenue_by_category_quarter,
-                                 reports.daily_units_on_rent, reports.basket_product_pairs,
-                                 operational_jobs.sales_lines_enriched,
-                                 warehouse_jobs.load_fact_sales])
-def test_no_python_or_cartesian(spark, small, job):
-    plan = _plan(job(spark, small))
-    assert "CartesianProduct" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_python_or_cartesian(spark, small, name):
+    plan = _plan(JOBS[name](spark, small))
+    assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
