@@ -5,9 +5,11 @@ digits are equal (with enough digits to identify a line). Links are
 transitive. Components are found by label propagation over the shared
 values, never by pairing records: each round every email group and every
 phone group takes the smallest label among its members (a partial
-aggregate, so a value shared by a third of all rows combines map-side), and
-each record takes the smallest label of its groups. Rounds stop when no
-label changes; their number is bounded by the longest chain of links.
+aggregate, so a value shared by a third of all rows combines map-side), each
+record takes the smallest label of its groups, and then jumps to its label's
+own label (pointer jumping), which shortens long chains of links
+geometrically. Labels only decrease, so the rounds end; they stop when no
+label changes.
 """
 
 from __future__ import annotations
@@ -29,24 +31,26 @@ def contact_keys(customers: DataFrame, min_digits: int = MIN_PHONE_DIGITS) -> Da
         F.when(F.length(digits) >= min_digits, digits).alias("_phone"))
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 200) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its group), cluster_size."""
     state = cut_lineage(contact_keys(customers).withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
+    while True:
         by_email = (state.filter(F.col("_email").isNotNull()).groupBy("_email")
                     .agg(F.min("label").alias("_le")))
         by_phone = (state.filter(F.col("_phone").isNotNull()).groupBy("_phone")
                     .agg(F.min("label").alias("_lp")))
-        moved = (state.join(by_email, "_email", "left").join(by_phone, "_phone", "left")
-                 .withColumn("_new", F.least("label", "_le", "_lp")))
-        moved = cut_lineage(moved.select("customer_id", "_email", "_phone",
-                                         F.col("_new").alias("label"),
-                                         (F.col("_new") < F.col("label")).alias("_moved")))
-        state = moved.drop("_moved")
-        if moved.filter("_moved").isEmpty():
+        spread = (state.join(by_email, "_email", "left").join(by_phone, "_phone", "left")
+                  .select("customer_id", "_email", "_phone", F.col("label").alias("_old"),
+                          F.least("label", "_le", "_lp").alias("label")))
+        jumps = spread.select(F.col("customer_id").alias("label"),
+                              F.col("label").alias("_hop"))
+        moved = cut_lineage(
+            spread.join(jumps, "label", "left")
+            .select("customer_id", "_email", "_phone",
+                    F.least("label", "_hop").alias("label"), "_old"))
+        state = moved.drop("_old")
+        if moved.filter(F.col("label") < F.col("_old")).isEmpty():
             break
-    else:
-        raise RuntimeError("identity clusters did not settle")
     sizes = state.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return state.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"),
                                              "cluster_size")

@@ -46,16 +46,16 @@ def load_dim_customer(customers: DataFrame, existing: DataFrame | None = None) -
     return keyed.select("customer_key", *CUSTOMER_COLS)
 
 
-def first_come_suppliers(suppliers: DataFrame, existing: DataFrame | None = None,
-                         max_rounds: int = 1000) -> DataFrame:
+def first_come_suppliers(suppliers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Suppliers taken by ascending id, skipping any whose contact email or phone
     equals that of one already taken (or already in the dimension).
 
     The greedy rule is decided in rounds without forming pairs: per shared
     email and per shared phone the smallest taken id and the smallest
     undecided id are aggregated, and a supplier is decided once every
-    smaller supplier sharing a value with it is. Rounds are bounded by the
-    longest chain of shared values.
+    smaller supplier sharing a value with it is. Every round decides at least
+    the smallest undecided supplier, so the rounds end; their number is the
+    longest chain of suppliers each waiting on the one before.
     """
     base = suppliers.select(F.col("supplier_id").alias("_ord"),
                             F.col("contact_email").alias("_email"),
@@ -67,9 +67,7 @@ def first_come_suppliers(suppliers: DataFrame, existing: DataFrame | None = None
             F.col("contact_phone").alias("_phone"), F.lit("taken").alias("_state")))
     # Rows already in the dimension sort before every candidate.
     state = cut_lineage(base.withColumn("_ord", F.coalesce("_ord", F.lit(-(2 ** 62)))))
-    for _ in range(max_rounds):
-        if state.filter(F.col("_state").isNull()).isEmpty():
-            break
+    while not state.filter(F.col("_state").isNull()).isEmpty():
         open_ord = F.when(F.col("_state").isNull(), F.col("_ord"))
         taken_ord = F.when(F.col("_state") == "taken", F.col("_ord"))
         by_email = state.groupBy("_email").agg(F.min(taken_ord).alias("_et"),
@@ -78,13 +76,13 @@ def first_come_suppliers(suppliers: DataFrame, existing: DataFrame | None = None
                                                F.min(open_ord).alias("_po"))
         joined = state.join(by_email, "_email", "left").join(by_phone, "_phone", "left")
         blocked = (F.col("_et") < F.col("_ord")) | (F.col("_pt") < F.col("_ord"))
-        free = (F.col("_eo") == F.col("_ord")) & (F.col("_po") == F.col("_ord"))
+        # A NULL contact joins no group and so waits on nobody.
+        free = (F.coalesce(F.col("_eo"), F.col("_ord")) == F.col("_ord")) & (
+            F.coalesce(F.col("_po"), F.col("_ord")) == F.col("_ord"))
         decided = (F.when(F.col("_state").isNotNull(), F.col("_state"))
                    .when(F.coalesce(blocked, F.lit(False)), "skipped")
                    .when(F.coalesce(free, F.lit(False)), "taken"))
         state = cut_lineage(joined.select("_ord", "_email", "_phone", decided.alias("_state")))
-    else:
-        raise RuntimeError("supplier selection did not settle")
     chosen = state.filter((F.col("_state") == "taken") & (F.col("_ord") > -(2 ** 62)))
     return suppliers.join(chosen.select(F.col("_ord").alias("supplier_id")), "supplier_id",
                           "left_semi")

@@ -191,3 +191,23 @@ def test_update_helpers(spark):
     except Exception:
         return
     raise AssertionError("a lookup matching several rows did not fail")
+
+
+def test_identity_clusters_follow_a_long_chain(spark):
+    # Made-up records: record i shares its email with i+1 when i is even and
+    # its phone with i+1 when i is odd, so all 121 form one chain.
+    rows = []
+    for i in range(121):
+        email = f"e{i - i % 2}@x.org"
+        phone = f"555-{(i - (i + 1) % 2) if i else 0:07d}"
+        rows.append((1000 - i, email, phone))
+    df = spark.createDataFrame(rows, "customer_id long, email string, phone_number string")
+    got = {(r.cluster_id, r.cluster_size) for r in identity.identity_clusters(df).collect()}
+    assert got == {(880, 121)}
+
+
+def test_supplier_without_contacts_is_taken(spark):
+    rows = [(1, None, "a@x.org"), (2, None, "b@x.org"), (3, "p", None), (4, "p", "d@x.org")]
+    suppliers = spark.createDataFrame(rows, "supplier_id long, contact_phone string, "
+                                            "contact_email string")
+    assert sorted(r.supplier_id for r in W.first_come_suppliers(suppliers).collect()) == [1, 2, 3]
