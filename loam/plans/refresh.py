@@ -8,9 +8,9 @@ Layout of a warehouse folder::
 
 A reader sees the rows of committed runs. A running refresh additionally sees
 the steps it has finished itself, so facts can use the dimension keys it just
-added. Each step writes its table's partition for the run (an overwrite, so a
-step cut short by a failure is simply written again), checks the written rows
-and only then records the step in the journal. Restarting a run with the same
+added. Each step checks its rows, writes its table's partition for the run
+(an overwrite, so a step cut short by a failure is simply written again) and
+only then records the step in the journal. Restarting a run with the same
 id skips recorded steps; a run that never commits stays invisible.
 """
 
@@ -71,10 +71,14 @@ class WarehouseStore:
                 .select(*WAREHOUSE[table].names))
 
     def write_step(self, table: str, run: str, rows: DataFrame) -> int:
-        path = f"{self.root}/{table}/load_run={run}"
-        rows.select(*WAREHOUSE[table].names).write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
-        n = _check(table, written, self, run)
+        """Check a step's rows, write them as the run's partition, then record the step.
+
+        The rows arrive materialised (key assignment cuts their lineage), so
+        checking them before the write does not compute them twice.
+        """
+        rows = rows.select(*WAREHOUSE[table].names)
+        n = _check(table, rows, self, run)
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/load_run={run}")
         self._record(run, table, n)
         return n
 
@@ -88,7 +92,7 @@ class WarehouseStore:
 
 
 def _check(table: str, written: DataFrame, store: WarehouseStore, run: str) -> int:
-    """Not-null, uniqueness and references of a step's rows, before it is recorded.
+    """Not-null, uniqueness and references of a step's rows, before they are written.
 
     All checks and the row count run as one job; returns the row count.
     """
