@@ -173,8 +173,15 @@ def age_band(age: Column) -> Column:
 
 
 def revenue_by_age_band(sale: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue per age band on the day of sale, and distinct known customers per band.
+
+    Sales are first summed per (customer, day), so the join to customers
+    sees one row per customer and day however many lines a busy customer
+    (the walk-in account) has.
+    """
+    daily = sale.groupBy("customer_id", "date").agg(F.sum("amount").alias("amount"))
     born = customers.select("customer_id", "birth_date")
-    aged = sale.join(born, "customer_id", "left").withColumn(
+    aged = daily.join(born, "customer_id", "left").withColumn(
         "age_band", age_band(completed_years("birth_date", "date")))
     return (aged.groupBy("age_band")
             .agg(F.sum("amount").cast(REVENUE).alias("revenue"),

@@ -120,10 +120,13 @@ def delete_set_null(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def customer_merge_map(customers: DataFrame) -> DataFrame:
-    """old_key -> new_key: customers sharing an email (trimmed, any case) map to the smallest id."""
+    """old_key -> new_key for customers merged into another with the same email
+    (trimmed, any case), kept under the smallest id. Customers that keep
+    their own id are left out, so the map holds only the merged few."""
     norm = customers.select("customer_id", F.lower(F.trim("email")).alias("_email"))
     keep = norm.groupBy("_email").agg(F.min("customer_id").alias("new_key"))
-    return norm.join(keep, "_email").select(F.col("customer_id").alias("old_key"), "new_key")
+    return (norm.join(keep, "_email").filter(F.col("customer_id") != F.col("new_key"))
+            .select(F.col("customer_id").alias("old_key"), "new_key"))
 
 
 def update_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
