@@ -19,6 +19,11 @@ def attach(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     return tables
 
 
+def empty(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """An empty table with ``spec``'s columns, for a target that does not exist yet."""
+    return spark.createDataFrame([], spec.schema)
+
+
 def conform(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Cast ``df`` to ``spec``'s columns, filling defaults (else NULL) for absent ones.
 

@@ -211,3 +211,19 @@ def test_supplier_without_contacts_is_taken(spark):
     suppliers = spark.createDataFrame(rows, "supplier_id long, contact_phone string, "
                                             "contact_email string")
     assert sorted(r.supplier_id for r in W.first_come_suppliers(suppliers).collect()) == [1, 2, 3]
+
+
+def test_history_laws_on_the_sample(spark, odd):
+    from loam.plans.history_jobs import product_history
+
+    rows = product_history(spark, odd).collect()
+    by_product = {}
+    for r in rows:
+        by_product.setdefault(r.product_id, []).append(r)
+    for versions in by_product.values():
+        versions.sort(key=lambda r: r.start_date)
+        assert sum(1 for v in versions if v.current_flag) == 1
+        assert versions[-1].current_flag and versions[-1].end_date.year == 9999
+        for a, b in zip(versions, versions[1:]):
+            assert a.end_date == b.start_date and a.start_date < b.start_date
+            assert tuple(a)[2:8] != tuple(b)[2:8]

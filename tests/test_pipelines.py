@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from loam.plans.ingest import cleansed_feeds, ingest_operational_tables
 from loam.plans.source_jobs import append_batches, read_appended
@@ -85,3 +86,18 @@ def test_star_schema_revenue_adds_up_to_the_facts(spark, small):
     a = by_category.agg(F.sum("revenue"), F.sum("units"), F.sum("facts")).first()
     b = facts.agg(F.sum("total_price"), F.sum("quantity"), F.count(F.lit(1))).first()
     assert (a[0], a[1], a[2]) == (b[0], b[1], b[2])
+
+
+def test_conform_fills_defaults_and_reports_nulls(spark):
+    from loam.sources.catalog import conform, empty
+    from loam.tables import WAREHOUSE
+
+    spec = WAREHOUSE["dim_product"]
+    assert empty(spark, spec).columns == spec.names and empty(spark, spec).count() == 0
+    src = spark.createDataFrame([(5, "Fern", None, None, None, 3, None)],
+                                FEEDS["shop_products"].schema).withColumn(
+        "product_history_id", F.lit(50).cast("long"))
+    rows, missing = conform(src, spec)
+    r = rows.first()
+    assert (r.product_history_id, r.current_flag, r.start_date) == (50, True, None)
+    assert [(m.column_name) for m in missing.collect()] == ["price"]
