@@ -62,10 +62,17 @@ def differs(prev: str = "_prev", cols=TRACKED) -> Column:
     return out
 
 
-def changed_columns(old: str, new: str, cols=TRACKED) -> Column:
-    """Names of tracked columns whose values differ, in tracked order."""
-    return F.filter(F.array(*[F.when(~F.col(f"{old}.{c}").eqNullSafe(F.col(f"{new}.{c}")),
-                                     F.lit(c)) for c in cols]), lambda x: x.isNotNull())
+def changed_columns(old: str, new: str, cols=TRACKED, null_safe: bool = True) -> Column:
+    """Names of tracked columns whose values differ, in tracked order.
+
+    With ``null_safe`` a value and NULL differ; without it a comparison
+    involving NULL never counts as a change (plain SQL ``<>``).
+    """
+    def differ(c):
+        a, b = F.col(f"{old}.{c}"), F.col(f"{new}.{c}")
+        return ~a.eqNullSafe(b) if null_safe else F.coalesce(a != b, F.lit(False))
+    return F.filter(F.array(*[F.when(differ(c), F.lit(c)) for c in cols]),
+                    lambda x: x.isNotNull())
 
 
 def enable_history(dim: DataFrame, as_of: str = HISTORY_START) -> DataFrame:
@@ -113,14 +120,16 @@ def counting_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
             .select("product_id", "changed_at", "_r.*"))
 
 
-def detect_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
+def detect_changes(products: DataFrame, changes: DataFrame,
+                   null_safe: bool = True) -> DataFrame:
     """change_id, product_id, changed_columns, is_change against each product's row."""
     base = products.select("product_id", F.struct(*TRACKED).alias("_old"))
     feed = dedupe_feed(changes).select("change_id", "product_id",
                                        F.struct(*TRACKED).alias("_new"))
     return (feed.join(base, "product_id")
             .select("change_id", "product_id",
-                    changed_columns("_old", "_new").alias("changed_columns"))
+                    changed_columns("_old", "_new", null_safe=null_safe)
+                    .alias("changed_columns"))
             .withColumn("is_change", F.size("changed_columns") > 0))
 
 

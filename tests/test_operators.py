@@ -227,3 +227,13 @@ def test_history_laws_on_the_sample(spark, odd):
         for a, b in zip(versions, versions[1:]):
             assert a.end_date == b.start_date and a.start_date < b.start_date
             assert tuple(a)[2:8] != tuple(b)[2:8]
+
+
+def test_change_detection_with_and_without_null_safety(spark):
+    products = _products(spark, [(1, "Fern", 1, 1, Decimal("2.00"), 5, None)])
+    changes = _changes(spark, [(7, 1, dt.datetime(2024, 2, 1), "Fern", 1, 1, Decimal("2.00"), 5,
+                                "now described")])
+    safe = H.detect_changes(products, changes).first()
+    plain = H.detect_changes(products, changes, null_safe=False).first()
+    assert (safe.changed_columns, safe.is_change) == (["description"], True)
+    assert (plain.changed_columns, plain.is_change) == ([], False)
