@@ -263,7 +263,9 @@ def reconcile_sales_to_orders(order_totals: DataFrame, facts: DataFrame) -> Data
     ``order_totals`` has order_date and total_price; ``facts`` has date and
     total_price.
     """
-    o = (order_totals.groupBy(F.col("order_date").alias("date"))
+    # Orders without a total (no priced lines) do not make a date appear.
+    o = (order_totals.filter(F.col("total_price").isNotNull())
+         .groupBy(F.col("order_date").alias("date"))
          .agg(F.sum("total_price").alias("order_total")))
     f = facts.groupBy("date").agg(F.sum("total_price").alias("fact_total"))
     zero = F.lit(0).cast(REVENUE)
