@@ -181,3 +181,35 @@ def test_reconciliation_matches_the_rules(spark, small, odd):
     FROM o FULL JOIN f ON o.date = f.date"""
     for root in (small, odd):
         _matches(reports.reconcile_sales_to_orders(spark, root), sql, root)
+
+
+def test_refresh_counts_match_the_rules(spark, small, odd):
+    from loam.plans import warehouse_jobs
+    from loam.reference_sql import all_reference_sql
+
+    kept = all_reference_sql()["ingest_operational_tables"]
+    cleansed = kept[:kept.index("\nSELECT 'shop_customers' AS table_name")]
+    sql = cleansed + """
+    , dc AS (SELECT DISTINCT email FROM c WHERE birth_date IS NOT NULL)
+    , dp AS (
+      SELECT DISTINCT p.product_name FROM p
+      JOIN shop_categories k ON k.category_id = p.category_id
+      JOIN s ON s.supplier_id = p.supplier_id
+      WHERE p.available_quantity IS NOT NULL)
+    SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dc) AS rows_added
+    UNION ALL SELECT 'dim_supplier', (SELECT count(*) FROM s)
+    UNION ALL SELECT 'dim_category', (SELECT count(DISTINCT category_name) FROM shop_categories)
+    UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dp)
+    UNION ALL SELECT 'dim_date', (SELECT count(*) FROM (
+      SELECT order_date FROM o UNION SELECT rental_date FROM r))
+    UNION ALL SELECT 'fact_sales', (
+      SELECT count(*) FROM ol JOIN o ON o.order_id = ol.order_id
+      JOIN c ON c.customer_id = o.customer_id JOIN p ON p.product_id = ol.product_id
+      WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp))
+    UNION ALL SELECT 'fact_rental', (
+      SELECT count(*) FROM rl JOIN r ON r.rental_id = rl.rental_id
+      JOIN c ON c.customer_id = r.customer_id JOIN p ON p.product_id = rl.product_id
+      WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp))
+    """
+    for root in (small, odd):
+        _matches(warehouse_jobs.refresh_warehouse(spark, root), sql, root)
