@@ -213,3 +213,23 @@ def test_refresh_counts_match_the_rules(spark, small, odd):
     """
     for root in (small, odd):
         _matches(warehouse_jobs.refresh_warehouse(spark, root), sql, root)
+
+
+def test_incremental_refresh_keeps_the_skip_rule(spark, small, odd):
+    from loam.plans import warehouse_jobs
+
+    facts = _FACTS_SQL.replace("SELECT c.email AS customer_email",
+                               "SELECT o.extracted_at, c.email AS customer_email")
+    sql = """
+    WITH facts AS (""" + facts + """),
+    run1 AS (SELECT * FROM facts WHERE extracted_at < TIMESTAMP '2020-01-01 00:00:00'),
+    seen AS (SELECT DISTINCT customer_email, product_name, date FROM run1),
+    run2 AS (SELECT * FROM facts f WHERE NOT EXISTS (
+      SELECT 1 FROM seen s WHERE s.customer_email = f.customer_email
+        AND s.product_name = f.product_name AND s.date = f.date))
+    SELECT customer_email, product_name, date, quantity, total_price FROM run1
+    UNION ALL
+    SELECT customer_email, product_name, date, quantity, total_price FROM run2
+    """
+    for root in (small, odd):
+        _matches(warehouse_jobs.refresh_warehouse_incremental(spark, root), sql, root)
