@@ -59,6 +59,10 @@ RULES = (
 )
 
 
+def rule(code: str) -> Rule:
+    return next(r for r in RULES if r.code == code)
+
+
 def rules_for(table: str) -> list[Rule]:
     return [r for r in RULES if r.table == table]
 

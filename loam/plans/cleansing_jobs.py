@@ -52,8 +52,9 @@ def clean_birth_dates(spark: SparkSession, root: str, floor: str | None = None)
 
 
 def _clean_headers(spark, root, headers, lines, key, code, floor, out, job):
+    """Apply a header rule, cascade to the lines, write both; returns the written pair."""
     t = read_feeds(spark, root, [headers, lines])
-    bad = C.RULES[int(code[1:]) - 1].bad(floor)
+    bad = C.rule(code).bad(floor)
     kept_heads = C.clean(t[headers], code, floor)
     kept_lines = C.cascade(t[lines], C.removed(t[headers], key, bad), key)
     out = out or run_dir(spark, job)

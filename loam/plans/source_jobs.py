@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,8 @@ def conform_to_warehouse_schema(spark: SparkSession, root: str,
     Violations are written beside the result and logged.
     """
     spec = WAREHOUSE["dim_product"]
-    shape = spec.__class__(spec.name, tuple(c for c in spec.columns
-                                            if c[0] != "product_history_id"),
-                           "product_id", spec.required, defaults=spec.defaults)
+    shape = replace(spec, key="product_id",
+                    columns=tuple(c for c in spec.columns if c[0] != "product_history_id"))
     conformed, violations = conform(read_table(spark, root, "shop_products"), shape)
     folder = out or run_dir(spark, "conform_products")
     violations.write.mode("overwrite").parquet(f"{folder}/violations")

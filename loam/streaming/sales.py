@@ -31,10 +31,31 @@ def read_feed_stream(spark: SparkSession, path: str, name: str,
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB so large join state spills to local disk."""
+    """Keep streaming state in RocksDB so large join state spills to local disk.
+
+    The stream jobs below start their queries with this provider themselves;
+    this sets it for the whole session.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
+def _start_with_rocksdb(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query whose state lives in RocksDB, leaving the session's setting as it was.
+
+    The provider is recorded in the query's checkpoint, so a restart keeps it.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def joined_sales_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line with its order's customer and date, as soon as both have arrived."""
     heads = orders.select("order_id", "customer_id", F.col("order_date").alias("date"))
@@ -70,7 +91,7 @@ def start_fact_sales(orders: DataFrame, lines: DataFrame, dims: dict[str, DataFr
               .foreachBatch(_batch_writer(sink, to_facts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_with_rocksdb(orders.sparkSession, writer)
 
 
 def read_fact_sales(spark: SparkSession, sink: str) -> DataFrame:
@@ -96,7 +117,7 @@ def start_daily_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame
               .foreachBatch(_batch_writer(sink, to_deltas))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_with_rocksdb(orders.sparkSession, writer)
 
 
 def daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
@@ -123,14 +144,17 @@ def start_daily_revenue_watermarked(orders: DataFrame, amounts: DataFrame, sink:
     before the latest order date seen arrives too late and is dropped.
     Each day is emitted once, when it can no longer change.
     """
-    timed = orders.select("order_id", F.col("order_date").cast("timestamp").alias("event_time"))
+    timed = orders.select("order_id", F.col("order_date").alias("date"),
+                          F.col("order_date").cast("timestamp").alias("event_time"))
+    # Grouping on the event time itself (one instant per order date) lets
+    # append mode emit a day once the watermark has passed it.
     days = (timed.withWatermark("event_time", delay)
             .join(amounts, "order_id")
-            .groupBy(F.window("event_time", "1 day"))
+            .groupBy("event_time", "date")
             .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
                  F.sum("lines").cast("long").alias("lines"))
-            .select(F.to_date(F.col("window.start")).alias("date"), "revenue", "lines"))
+            .select("date", "revenue", "lines"))
     writer = (days.writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_with_rocksdb(orders.sparkSession, writer)
