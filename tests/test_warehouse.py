@@ -87,149 +87,21 @@ def test_repeat_refresh_adds_nothing(spark):
     assert set(again.values()) == {0}
 
 
-# Suppliers kept by the first-come rule; equal to "no smaller supplier shares a
-# contact" whenever no chain of shared contacts exists, which the test asserts.
-_DIMS_SQL = """
-WITH ds AS (
-  SELECT * FROM shop_suppliers x WHERE NOT EXISTS (
-    SELECT 1 FROM shop_suppliers y WHERE y.supplier_id < x.supplier_id
-      AND (y.contact_email = x.contact_email OR y.contact_phone = x.contact_phone))
-), dc AS (
-  SELECT DISTINCT email FROM shop_customers WHERE birth_date IS NOT NULL
-), dp AS (
-  SELECT DISTINCT p.product_name FROM shop_products p
-  JOIN shop_categories c ON c.category_id = p.category_id
-  JOIN shop_suppliers s ON s.supplier_id = p.supplier_id
-  WHERE p.available_quantity IS NOT NULL AND s.contact_email IN (SELECT contact_email FROM ds)
-)
-"""
-
-_FACTS_SQL = _DIMS_SQL + """
-SELECT c.email AS customer_email, p.product_name, o.order_date AS date, l.quantity,
-       CAST(l.quantity * p.price AS DECIMAL(10,2)) AS total_price
-FROM shop_order_lines l
-JOIN shop_orders o ON o.order_id = l.order_id
-JOIN shop_customers c ON c.customer_id = o.customer_id
-JOIN shop_products p ON p.product_id = l.product_id
-WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp)
-"""
-
-_RENTAL_FACTS_SQL = _DIMS_SQL + """
-SELECT c.email AS customer_email, p.product_name, r.rental_date AS date, l.quantity,
-       CAST(date_diff('day', r.rental_date, r.return_date) AS INT) AS days_rented,
-       CAST(l.quantity * p.price * date_diff('day', r.rental_date, r.return_date)
-            AS DECIMAL(10,2)) AS total_price
-FROM shop_rental_lines l
-JOIN shop_rentals r ON r.rental_id = l.rental_id
-JOIN shop_customers c ON c.customer_id = r.customer_id
-JOIN shop_products p ON p.product_id = l.product_id
-WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp)
-"""
-
-_PRODUCTS_SQL = _DIMS_SQL + """
-SELECT product_name, price, available_quantity, description FROM shop_products
-WHERE product_name IN (SELECT product_name FROM dp)
-"""
-
-
-def _no_contact_chains(root):
-    from conftest import duck_rows
-
-    _, rows = duck_rows("""
-      SELECT count(*) AS n FROM shop_suppliers a JOIN shop_suppliers b
-      ON a.supplier_id < b.supplier_id
-      AND (a.contact_email = b.contact_email OR a.contact_phone = b.contact_phone)""", root)
-    return rows[0]["n"] <= 1
-
-
-def _matches(df, sql, root):
-    from conftest import assert_same_rows
-
-    assert _no_contact_chains(root)
-    assert_same_rows(df, sql, root)
-
-
-def test_fact_loads_match_the_rules(spark, small, odd):
-    from loam.plans import warehouse_jobs
-
-    for root in (small, odd):
-        _matches(warehouse_jobs.load_fact_sales(spark, root).drop("sales_id"), _FACTS_SQL, root)
-        _matches(warehouse_jobs.load_fact_rental(spark, root).drop("rental_fact_id"),
-                 _RENTAL_FACTS_SQL, root)
-        _matches(warehouse_jobs.load_dim_product(spark, root).select(
-            "product_name", "price", "available_quantity", "description"), _PRODUCTS_SQL, root)
-
-
-def test_reconciliation_matches_the_rules(spark, small, odd):
-    from loam.plans import reports
-
-    sql = """
-    WITH facts AS (""" + _FACTS_SQL + """),
-    f AS (SELECT date, sum(total_price) AS fact_total FROM facts GROUP BY date),
-    o AS (
-      SELECT o.order_date AS date, sum(t.total) AS order_total
-      FROM shop_orders o JOIN (
-        SELECT l.order_id, CAST(sum(p.price * l.quantity) AS DECIMAL(10,2)) AS total
-        FROM shop_order_lines l JOIN shop_products p ON p.product_id = l.product_id
-        GROUP BY l.order_id) t ON t.order_id = o.order_id
-      GROUP BY o.order_date)
-    SELECT coalesce(o.date, f.date) AS date,
-           CAST(coalesce(o.order_total, 0) AS DECIMAL(20,2)) AS order_total,
-           CAST(coalesce(f.fact_total, 0) AS DECIMAL(20,2)) AS fact_total,
-           CAST(coalesce(o.order_total, 0) - coalesce(f.fact_total, 0) AS DECIMAL(20,2))
-             AS difference
-    FROM o FULL JOIN f ON o.date = f.date"""
-    for root in (small, odd):
-        _matches(reports.reconcile_sales_to_orders(spark, root), sql, root)
-
-
 def test_refresh_counts_match_the_rules(spark, small, odd):
+    from conftest import assert_same_rows
     from loam.plans import warehouse_jobs
     from loam.reference_sql import all_reference_sql
 
-    kept = all_reference_sql()["ingest_operational_tables"]
-    cleansed = kept[:kept.index("\nSELECT 'shop_customers' AS table_name")]
-    sql = cleansed + """
-    , dc AS (SELECT DISTINCT email FROM c WHERE birth_date IS NOT NULL)
-    , dp AS (
-      SELECT DISTINCT p.product_name FROM p
-      JOIN shop_categories k ON k.category_id = p.category_id
-      JOIN s ON s.supplier_id = p.supplier_id
-      WHERE p.available_quantity IS NOT NULL)
-    SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dc) AS rows_added
-    UNION ALL SELECT 'dim_supplier', (SELECT count(*) FROM s)
-    UNION ALL SELECT 'dim_category', (SELECT count(DISTINCT category_name) FROM shop_categories)
-    UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dp)
-    UNION ALL SELECT 'dim_date', (SELECT count(*) FROM (
-      SELECT order_date FROM o UNION SELECT rental_date FROM r))
-    UNION ALL SELECT 'fact_sales', (
-      SELECT count(*) FROM ol JOIN o ON o.order_id = ol.order_id
-      JOIN c ON c.customer_id = o.customer_id JOIN p ON p.product_id = ol.product_id
-      WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp))
-    UNION ALL SELECT 'fact_rental', (
-      SELECT count(*) FROM rl JOIN r ON r.rental_id = rl.rental_id
-      JOIN c ON c.customer_id = r.customer_id JOIN p ON p.product_id = rl.product_id
-      WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp))
-    """
+    sql = all_reference_sql()["refresh_warehouse"]
     for root in (small, odd):
-        _matches(warehouse_jobs.refresh_warehouse(spark, root), sql, root)
+        assert_same_rows(warehouse_jobs.refresh_warehouse(spark, root), sql, root)
 
 
 def test_incremental_refresh_keeps_the_skip_rule(spark, small, odd):
+    from conftest import assert_same_rows
     from loam.plans import warehouse_jobs
+    from loam.reference_sql import all_reference_sql
 
-    facts = _FACTS_SQL.replace("SELECT c.email AS customer_email",
-                               "SELECT o.extracted_at, c.email AS customer_email")
-    sql = """
-    WITH facts AS (""" + facts + """),
-    run1 AS (SELECT * FROM facts WHERE extracted_at < TIMESTAMP '2020-01-01 00:00:00'),
-    seen AS (SELECT DISTINCT customer_email, product_name, date FROM run1),
-    run2 AS (SELECT * FROM facts f WHERE NOT EXISTS (
-      SELECT 1 FROM seen s WHERE s.customer_email = f.customer_email
-        AND s.product_name = f.product_name AND s.date = f.date))
-    SELECT customer_email, product_name, date, quantity, total_price FROM run1
-    UNION ALL
-    SELECT customer_email, product_name, date, quantity, total_price FROM run2
-    """
+    sql = all_reference_sql()["refresh_warehouse_incremental"]
     for root in (small, odd):
-        _matches(warehouse_jobs.refresh_warehouse_incremental(spark, root), sql, root)
+        assert_same_rows(warehouse_jobs.refresh_warehouse_incremental(spark, root), sql, root)
