@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m loam", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> in loam.plans")
     parser.add_argument("feeds", help="folder holding <feed>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", default=None, help="Spark master (default: spark-submit's)")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, args.shuffle_partitions)
     result = job(spark, args.feeds)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -41,7 +41,7 @@ def conform_to_warehouse_schema(spark: SparkSession, root: str,
                     columns=tuple(c for c in spec.columns if c[0] != "product_history_id"))
     conformed, violations = conform(read_table(spark, root, "shop_products"), shape)
     folder = out or run_dir(spark, "conform_products")
-    violations.write.mode("overwrite").parquet(f"{folder}/violations")
+    violations.write.mode("errorifexists").parquet(f"{folder}/violations")
     missing = spark.read.parquet(f"{folder}/violations").count()
     if missing:
         log.warning("%d required product cells are NULL; see %s/violations", missing, folder)

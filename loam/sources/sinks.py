@@ -12,12 +12,13 @@ from loam.sources.feeds import read_optional
 COMMIT_MARKER = "_committed"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a new Parquet table; an existing path is an error, never replaced."""
     df.write.mode(mode).parquet(path)
 
 
 def snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written rows."""
+    """Write ``df`` to a new ``path`` and return the written rows."""
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -39,7 +40,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str],
                     cluster_by: Sequence[str], tie_break: Sequence[str] = (),
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Partition folders by ``partition_by``; rows sorted by ``cluster_by`` inside each file.
 
     Rows are range-partitioned on (partition columns, cluster columns,

@@ -45,7 +45,7 @@ def initial_history(products: DataFrame, path: str, buckets: int,
                     as_of: str = HISTORY_START) -> None:
     """Write the catalogue's first versions, bucketed, before the stream starts."""
     (_keyed(H.enable_history(products, as_of), buckets)
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 
 
 def start_product_history(changes: DataFrame, products: DataFrame, history_path: str,
