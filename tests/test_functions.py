@@ -14,6 +14,7 @@ from loam.operators import cleansing as C
 from loam.operators.relational import delete_where
 
 
+# Made-up addresses, several deliberately malformed.
 @pytest.mark.parametrize("email,ok", [
     ("A@B.CO", True), ("someone.else+tag@mail.example.org", True), ("a@b.c", False),
     ("a b@c.de", False), ("valid@example.com\n", False), (" pad@example.com ", False),

@@ -49,6 +49,7 @@ def test_supplier_selection_follows_id_order(spark):
 
 
 def test_one_dimension_row_per_email(spark):
+    # Made-up customers; two share a mailbox.
     customers = spark.createDataFrame(
         [(3, "A", "B", "same@x.org", "1", dt.date(1980, 1, 1), "a", None),
          (2, "C", "D", "same@x.org", "2", dt.date(1981, 1, 1), "b", None),
@@ -76,6 +77,7 @@ def _union_find(pairs, nodes):
 
 
 def test_identity_clusters_match_brute_force(spark):
+    # Made-up contacts with padded, mixed-case emails and shared phone numbers.
     rnd = random.Random(11)
     rows = []
     for i in range(1, 301):
@@ -207,6 +209,7 @@ def test_identity_clusters_follow_a_long_chain(spark):
 
 
 def test_supplier_without_contacts_is_taken(spark):
+    # Made-up suppliers, some without a phone or an email.
     rows = [(1, None, "a@x.org"), (2, None, "b@x.org"), (3, "p", None), (4, "p", "d@x.org")]
     suppliers = spark.createDataFrame(rows, "supplier_id long, contact_phone string, "
                                             "contact_email string")
