@@ -1,0 +1 @@
+"""Column expressions and SQL functions shared by the jobs."""

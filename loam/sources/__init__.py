@@ -1,0 +1 @@
+"""Reading feeds (Parquet, CSV, JDBC) and writing tables."""

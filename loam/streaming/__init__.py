@@ -1,0 +1 @@
+"""Structured Streaming jobs: sales facts, daily revenue and product history."""
