@@ -59,7 +59,7 @@ WITH RECURSIVE ordered AS (
          dc.email AS customer_email, dp.product_name, r.rental_date AS date, l.quantity,
          CAST(date_diff('day', r.rental_date, r.return_date) AS INT) AS days_rented,
          CAST(l.quantity * p.price * date_diff('day', r.rental_date, r.return_date)
-              AS DECIMAL(10,2)) AS total_price
+              AS DECIMAL(10,2)) AS total_price, dp.category_key
   FROM shop_rental_lines l
   JOIN shop_rentals r ON r.rental_id = l.rental_id
   JOIN shop_customers c ON c.customer_id = r.customer_id
