@@ -23,34 +23,38 @@ from loam.session import cut_lineage
 MIN_PHONE_DIGITS = 7
 
 
-def contact_keys(customers: DataFrame, min_digits: int = MIN_PHONE_DIGITS) -> DataFrame:
-    email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
-    digits = phone_digits("phone_number")
-    return customers.select(
-        "customer_id", F.when(email != "", email).alias("_email"),
+def contact_keys(records: DataFrame, key: str = "customer_id", email: str = "email",
+                 phone: str = "phone_number", min_digits: int = MIN_PHONE_DIGITS) -> DataFrame:
+    """``key`` as _id plus the normalised email and phone digits that link records."""
+    norm_email = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    digits = phone_digits(phone)
+    return records.select(
+        F.col(key).alias("_id"), F.when(norm_email != "", norm_email).alias("_email"),
         F.when(F.length(digits) >= min_digits, digits).alias("_phone"))
 
 
-def identity_clusters(customers: DataFrame) -> DataFrame:
-    """customer_id, cluster_id (smallest id in its group), cluster_size."""
-    state = cut_lineage(contact_keys(customers).withColumn("label", F.col("customer_id")))
+def identity_clusters(records: DataFrame, key: str = "customer_id", email: str = "email",
+                      phone: str = "phone_number") -> DataFrame:
+    """``key``, cluster_id (smallest key in its group), cluster_size."""
+    state = cut_lineage(contact_keys(records, key, email, phone)
+                        .withColumn("label", F.col("_id")))
     while True:
         by_email = (state.filter(F.col("_email").isNotNull()).groupBy("_email")
                     .agg(F.min("label").alias("_le")))
         by_phone = (state.filter(F.col("_phone").isNotNull()).groupBy("_phone")
                     .agg(F.min("label").alias("_lp")))
         spread = (state.join(by_email, "_email", "left").join(by_phone, "_phone", "left")
-                  .select("customer_id", "_email", "_phone", F.col("label").alias("_old"),
+                  .select("_id", "_email", "_phone", F.col("label").alias("_old"),
                           F.least("label", "_le", "_lp").alias("label")))
-        jumps = spread.select(F.col("customer_id").alias("label"),
+        jumps = spread.select(F.col("_id").alias("label"),
                               F.col("label").alias("_hop"))
         moved = cut_lineage(
             spread.join(jumps, "label", "left")
-            .select("customer_id", "_email", "_phone",
+            .select("_id", "_email", "_phone",
                     F.least("label", "_hop").alias("label"), "_old"))
         state = moved.drop("_old")
         if moved.filter(F.col("label") < F.col("_old")).isEmpty():
             break
     sizes = state.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return state.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"),
-                                             "cluster_size")
+    return state.join(sizes, "label").select(F.col("_id").alias(key),
+                                             F.col("label").alias("cluster_id"), "cluster_size")

@@ -166,6 +166,14 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity_clusters(read_feeds(spark, root, ["shop_customers"])["shop_customers"])
 
 
+def supplier_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier records grouped into one business by shared contact email or phone."""
+    from loam.operators.identity import identity_clusters
+
+    suppliers = read_feeds(spark, root, ["shop_suppliers"])["shop_suppliers"]
+    return identity_clusters(suppliers, "supplier_id", "contact_email", "contact_phone")
+
+
 def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
     """Categories for products without a known one, learned from name and description."""
     from loam.operators import learning as L
