@@ -101,3 +101,16 @@ def test_conform_fills_defaults_and_reports_nulls(spark):
     r = rows.first()
     assert (r.product_history_id, r.current_flag, r.start_date) == (50, True, None)
     assert [(m.column_name) for m in missing.collect()] == ["price"]
+
+
+def test_command_line_runs_a_job(spark, small):
+    from loam.__main__ import main
+
+    out = _fresh(spark)
+    main(["reports.late_arrivals_report", small, "--out", out, "--master", "local[2]",
+          "--shuffle-partitions", "4"])
+    written = spark.read.parquet(out)
+    assert written.columns == ["source", "row_id", "event_date", "extracted_at", "lag_days"]
+    assert written.count() > 0
+    with pytest.raises(Exception):
+        main(["reports.late_arrivals_report", small, "--out", out, "--shuffle-partitions", "4"])
