@@ -166,15 +166,20 @@ def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
             .repartition(key, "pair").sortWithinPartitions(key, "pair"))
 
 
+def _row() -> Column:
+    """Orders rows by doc_id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, component_id, kept, text_hash.
 
     Two documents are linked when 100 * shared >= ``percent`` * united shingles;
     component_id is the smallest doc_id reachable over links, the own one
-    included, and ``kept`` tells whether it is the row's own. A text shorter
-    than a shingle is one shingle. Null, empty and blank texts have none and
-    are linked with nothing. Rows without a doc_id join groups but never name
-    them while another row can. Rows that repeat a doc_id are told apart by
+    included, and ``kept`` is true for that row alone. A text shorter than a
+    shingle is one shingle. Null, empty and blank texts have none and are
+    linked with nothing. Rows without a doc_id join groups but never name them
+    while another row can. Rows that repeat a doc_id are told apart by
     text_hash; equal rows get equal results. Other columns are ignored.
     """
     least = percent / 100 - 0.19  # 4.5 standard deviations of the estimate
@@ -185,9 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                                       "bits binary, bands array<long>"))
     with_words = signed.filter("node IS NOT NULL")
     nodes = cut_lineage(with_words.groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"),
-        F.min(F.struct("doc_id", "text_hash")).alias("read_at"), F.min("bits").alias("bits"),
-        F.min("bands").alias("bands")))
+        F.min(_row()).alias("first"), F.min("n_shingles").alias("n_shingles"),
+        F.min("bits").alias("bits"), F.min("bands").alias("bands")))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -200,8 +204,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sizes = members.groupBy("root").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS,
                           F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n"))
-    wanted = members.select(F.coalesce("read_at.doc_id", F.lit(-1)).alias("_id"),
-                            F.col("read_at.text_hash").alias("text_hash"))
+    wanted = members.select(F.coalesce("first.doc_id", F.lit(-1)).alias("_id"),
+                            F.col("first.text_hash").alias("text_hash"))
     again = (read.withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
              .join(wanted, ["_id", "text_hash"], "left_semi").select("text"))
 
@@ -217,14 +221,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     linked = mapped(_in_blocks(rows, "root", F.col("n")),
                     _links(["root", "pair"], least, percent), "a binary, b binary")
 
-    grouped = components(linked).join(nodes.select("node", "first_id"), "node")
-    named = grouped.join(grouped.groupBy("root").agg(F.min("first_id").alias("linked_id")), "root")
-    named = nodes.join(named.select("node", "linked_id"), "node", "left").select(
-        "node", F.coalesce("linked_id", "first_id").alias("group_id"))
+    grouped = components(linked).join(nodes.select("node", "first"), "node")
+    named = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("linked")), "root")
+    named = nodes.join(named.select("node", "linked"), "node", "left").select(
+        "node", F.coalesce("linked", "first").alias("stays"))
     # Rows without words get keys of their own, so that they don't meet in one task.
     alone = F.encode(F.concat(F.lit("row "), F.coalesce("doc_id", "text_hash").cast("string")),
                      "UTF-8")
+    stays = F.coalesce("stays", _row())
     return (signed.withColumn("node", F.coalesce("node", alone)).join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"),
-                    (F.col("doc_id") == F.coalesce("group_id", "doc_id")).alias("kept"),
-                    "text_hash"))
+            .select("doc_id", "n_shingles", stays["doc_id"].alias("component_id"),
+                    (stays == _row()).alias("kept"), "text_hash"))

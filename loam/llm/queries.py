@@ -2,16 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loam.llm.contamination import benchmark_overlaps
+from loam.llm.exact_duplicates import exact_duplicates
+from loam.llm.language import fit_languages, predicted_languages
 from loam.llm.near_duplicates import near_duplicates
+from loam.llm.packing import packed_sequences
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def _tokenizer() -> str:
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, by its id's checksum; null ids are not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, sf_dir)
+    return predicted_languages(docs, fit_languages(docs, ~held_out())).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicate texts each document belongs to, on runs of four words."""
     return near_duplicates(_documents(spark, sf_dir), shingle_words=4, percent=80).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def equal_text_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document the one that stays of those with its text."""
+    return exact_duplicates(_documents(spark, sf_dir))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that repeat benchmark items, and where."""
+    found = benchmark_overlaps(_documents(spark, sf_dir),
+                               spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.drop("text_hash")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packed_sequences(_documents(spark, sf_dir), _tokenizer(), capacity=2048, end_id=0)

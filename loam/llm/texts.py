@@ -15,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 BATCH_BYTES = 16 << 20
@@ -58,6 +59,20 @@ def mapped(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, but for those that ``gone`` names.
+
+    ``gone`` has doc_id and text_hash (xxhash64 of the text), so neither a null
+    nor a repeated doc_id takes other rows along.
+    """
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("_text"))
+    keys = gone.select("doc_id", F.col("text_hash").alias("_text")).select(
+        row.alias("_row"), "_text").distinct()
+    return (docs.withColumn("_text", F.xxhash64("text")).withColumn("_row", row)
+            .join(keys, ["_row", "_text"], "left_anti")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit hash."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
