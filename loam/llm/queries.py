@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from loam.llm.contamination import benchmark_overlaps
 from loam.llm.exact_duplicates import exact_duplicates
 from loam.llm.language import fit_languages, predicted_languages
+from loam.llm.licenses import licenses
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.packing import packed_sequences
+from loam.llm.quality import fit_quality, quality_scores
+from loam.llm.repeated_passages import repeated_passages
+from loam.llm.secrets import secret_spans
+from loam.llm.token_counts import token_counts
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,3 +61,32 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packed_sequences(_documents(spark, sf_dir), _tokenizer(), capacity=2048, end_id=0)
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that repeat a passage of an earlier place, and their text without it."""
+    return repeated_passages(_documents(spark, sf_dir))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, sf_dir)
+    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out())
+    return quality_scores(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, with the parts of credentials linked."""
+    return secret_spans(_documents(spark, sf_dir))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses that every document names or states."""
+    return licenses(_documents(spark, sf_dir))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and longest-match word pieces of every document."""
+    return token_counts(_documents(spark, sf_dir), _tokenizer())

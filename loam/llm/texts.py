@@ -89,6 +89,13 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash of the values from each start to its end, in order; spans may overlap."""
+    up, down = _power_table(len(values))
+    total = np.append(np.uint64(0), np.cumsum(values * up[:len(values)]))
+    return mixed((total[ends] - total[starts]) * down[starts])
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of a string column, and where each one starts (one more at the end)."""
     if isinstance(column, pa.ChunkedArray):
@@ -127,12 +134,9 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     while a < len(starts):
         b = max(a + 1, int(np.searchsorted(starts, starts[a] + BLOCK)))
         lo, hi = starts[a], ends[b - 1]
-        up, down = _power_table(int(hi - lo))
-        total = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[LOWER[data[lo:hi]]] * up[:hi - lo], out=total[1:])
-        hashes[a:b] = (total[ends[a:b] - lo] - total[starts[a:b] - lo]) * down[starts[a:b] - lo]
+        hashes[a:b] = span_hashes(_BYTE_VALUE[LOWER[data[lo:hi]]], starts[a:b] - lo, ends[a:b] - lo)
         a = b
-    return mixed(hashes), starts, ends, np.searchsorted(starts, at)
+    return hashes, starts, ends, np.searchsorted(starts, at)
 
 
 def runs(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
