@@ -43,12 +43,13 @@ class Sentences:
         lines = np.cumsum(self.data == LINE_END)
         stop = STOPS[self.data[self.ends - 1]]
         stop[:-1] |= lines[self.starts[1:]] > lines[self.ends[:-1] - 1]
+        # Before looking back for silence, or a text would be cut by what precedes it in the batch.
+        stop[self.word_at[1:][self.word_at[1:] > 0] - 1] = True
         known = np.concatenate([[0], np.cumsum(stop)])
         place = np.arange(n)
         quiet = (known[1:] == known[np.maximum(place - UNBROKEN, 0)]) & (place >= UNBROKEN)
         again = np.append(False, self.words[1:] == self.words[:-1])
         stop |= quiet & ((self.words % np.uint64(6) == 0) | again)
-        stop[self.word_at[1:][self.word_at[1:] > 0] - 1] = True
         self.bounds = np.concatenate([[0], np.flatnonzero(stop) + 1])
         self.first = np.searchsorted(self.bounds, self.word_at)
 
