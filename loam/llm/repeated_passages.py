@@ -19,6 +19,7 @@ from loam.session import cut_lineage
 
 SENTENCES, WORDS = 3, 20
 UNBROKEN = 12
+NO_ID = 2**63 - 1
 STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 LINE_END = 10
 
@@ -128,14 +129,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"),
                        F.xxhash64("text").alias("text_hash"))
     found = mapped(read, _run_rows, "run long, doc_id long, text_hash long, at int")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "at")
-    first = (found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first <> last"))
-    again = found.join(first.drop("last"), "run").filter(place != F.col("first"))
+    # Rows without a doc_id come last.
+    place = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_hash", "at")
+    first = (found.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").drop("n"))
+    again = found.join(first, "run").filter(place != F.col("first"))
     # What a document loses is bounded by its own length.
     lost = cut_lineage(again.groupBy("doc_id", "text_hash").agg(
         F.collect_list("at").alias("at"),
-        F.array_sort(F.collect_set("first.doc_id")).alias("first_ids")))
+        F.array_sort(F.collect_set(F.nullif("first.id", F.lit(NO_ID)))).alias("first_ids")))
     row = F.xxhash64("doc_id", "text_hash").alias("row")
     texts = read.select(row, "text_hash", "text")
     affected = texts.join(lost.select(row, "*"), ["row", "text_hash"]).select(
