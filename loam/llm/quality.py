@@ -2,8 +2,9 @@
 
 Features tell whether a text holds an n-gram: three bytes in a row, or a word
 followed by itself. Each is scaled by the log-ratio of its frequency in good
-and bad texts, counted over every labelled row, and the scaled vectors go to a
-linear hinge-loss model fitted by dual coordinate descent.
+and bad texts, and the scaled vectors go to a linear hinge-loss model fitted by
+dual coordinate descent. Both are learned from a bounded number of labelled
+texts, so the texts stay where they are read; every text is scored.
 """
 
 from __future__ import annotations
@@ -105,25 +106,27 @@ def _counted(share: float):
     return count
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column,
-                documents: int = 4000) -> QualityModel | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, documents: int = 20_000,
+                fitted: int = 4000) -> QualityModel | None:
     """Learn from the rows of ``docs`` (doc_id, text) where ``usable`` holds and ``labels`` has a quality.
 
-    N-grams are counted over all of them; the linear model is fitted on about
-    ``documents`` (4,000 unless given), chosen by a hash of the text. A doc_id
-    labelled both good and bad counts as bad. None without labelled rows.
+    N-grams are counted in at most ``documents`` labelled texts (20,000 unless
+    given), chosen by a hash of the doc_id, and the linear model is fitted on
+    about ``fitted`` of them. A doc_id labelled both good and bad counts as
+    bad. None without labelled rows.
     """
-    known = (labels.filter("quality IN (0, 1)").groupBy("doc_id")
-             .agg(F.min("quality").cast("int").alias("quality")))
-    known = known.filter(usable)
+    known = (labels.filter(usable & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+             .orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(documents))
+    known = cut_lineage(known)
     total = known.count()
     if not total:
         return None
     pick = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / (1 << 30)
     read = docs.filter(usable).select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))
                                       .alias("text"))
-    rows = read.join(known, "doc_id").select("text", "quality", pick.alias("pick"))
-    found = cut_lineage(mapped(rows, _counted(documents / total),
+    rows = read.join(F.broadcast(known), "doc_id").select("text", "quality", pick.alias("pick"))
+    found = cut_lineage(mapped(rows, _counted(fitted / total),
                                "feature int, bad long, good long, label int, row binary"))
     # At most FEATURES rows, and the chosen sample.
     counts = found.filter("row IS NULL").groupBy("feature").agg(
