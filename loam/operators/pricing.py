@@ -47,7 +47,7 @@ def header_totals(headers: DataFrame, priced_lines: DataFrame, key: str,
             .agg(F.sum(amount).alias("_total")))
     cols = [c for c in headers.columns if c != "total_price"]
     return (headers.join(sums, key, "left")
-            .select(*cols, F.col("_total").cast("decimal(10,2)").alias("total_price")))
+            .select(*cols, money("_total").alias("total_price")))
 
 
 def order_totals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

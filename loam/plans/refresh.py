@@ -147,6 +147,20 @@ def _step_rows(step: str, t: dict[str, DataFrame], store: WarehouseStore, run: s
     raise ValueError(step)
 
 
+def append_tables(spark: SparkSession, t: dict[str, DataFrame], warehouse: str,
+                  steps: list[str], as_of: str = HISTORY_START) -> dict[str, DataFrame]:
+    """Append the new rows of the tables ``steps`` names, in this order, as one committed run.
+
+    Returns the rows this run added to each of them, as stored.
+    """
+    store, run = WarehouseStore(spark, warehouse), uuid.uuid4().hex
+    for step in steps:
+        store.write_step(step, run, _step_rows(step, t, store, run, as_of))
+    store.commit(run)
+    return {step: spark.read.schema(WAREHOUSE[step].schema).parquet(
+        f"{warehouse}/{step}/load_run={run}") for step in steps}
+
+
 def refresh(spark: SparkSession, t: dict[str, DataFrame], warehouse: str,
             run: str | None = None, as_of: str = HISTORY_START,
             stop_after: str | None = None) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Shared fixtures: one local session, the sample folders, and a result comparer."""
+"""Shared fixtures: one local session and the sample folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 
 from loam.session import build_session
-from loam.tables import FEEDS
 
 
 def data_dir() -> str:
@@ -41,36 +37,3 @@ def medium() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_dir()}/odd"
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return str(v.quantize(Decimal("0.01"))) if v.as_tuple().exponent < 0 else str(v)
-    if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df_rows, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in df_rows), key=repr)
-
-
-def duck_rows(sql: str, root: str):
-    con = duckdb.connect()
-    for name in FEEDS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
-
-
-def assert_same_rows(df, sql: str, root: str):
-    """The job's rows equal the reference SQL's rows as a multiset."""
-    cols, expected = duck_rows(sql, root)
-    assert df.columns == cols, (df.columns, cols)
-    got = rows_of([r.asDict() for r in df.collect()], cols)
-    want = rows_of(expected, cols)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

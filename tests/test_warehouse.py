@@ -88,7 +88,7 @@ def test_repeat_refresh_adds_nothing(spark):
 
 
 def test_refresh_counts_match_the_rules(spark, small, odd):
-    from conftest import assert_same_rows
+    from same_rows import assert_same_rows
     from loam.plans import warehouse_jobs
     from loam.reference_sql import all_reference_sql
 
@@ -98,7 +98,7 @@ def test_refresh_counts_match_the_rules(spark, small, odd):
 
 
 def test_incremental_refresh_keeps_the_skip_rule(spark, small, odd):
-    from conftest import assert_same_rows
+    from same_rows import assert_same_rows
     from loam.plans import warehouse_jobs
     from loam.reference_sql import all_reference_sql
 
