@@ -183,6 +183,46 @@ def snapshot_at(history: DataFrame, at: str) -> DataFrame:
     return history.filter((F.col("start_date") <= t) & (t < F.col("end_date")))
 
 
+def at_midnight(days: DataFrame, history: DataFrame, column: str, name: str) -> DataFrame:
+    """Add to each row of ``days`` (distinct product_id and date, other columns kept) the
+    ``column`` of the version in force when that day began; NULL before the first version.
+
+    Of versions opened before the same midnight only the last can be in force
+    there, so a product's window holds at most two rows per calendar day,
+    however often the product changed.
+    """
+    day = F.to_date("start_date")
+    from_day = F.when(F.col("start_date") == day.cast("timestamp_ntz"), day) \
+        .otherwise(F.date_add(day, 1))
+    opened = (history.groupBy("product_id", from_day.alias("date"))
+              .agg(F.max_by(F.struct(F.col(column).alias("v")), "start_date").alias("_v")))
+    rows = (opened.withColumn("_asked", F.lit(False))
+            .unionByName(days.withColumn("_asked", F.lit(True)), allowMissingColumns=True))
+    so_far = (Window.partitionBy("product_id").orderBy("date", "_asked")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.withColumn("_v", F.last("_v", ignorenulls=True).over(so_far))
+            .filter("_asked").select(*days.columns, F.col("_v.v").alias(name)))
+
+
+def with_version_numbers(history: DataFrame) -> DataFrame:
+    """Number each product's versions from 1 by start, as column ``version``.
+
+    Versions are numbered inside their day and shifted by the versions of
+    earlier days, so a product with very many versions is not one task.
+    """
+    dated = history.withColumn("_b", _day("start_date"))
+    days = dated.groupBy("product_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("product_id").orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = days.select("product_id", "_b",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("product_id", "_b").orderBy("start_date")
+    return (dated.withColumn("_r", F.row_number().over(within))
+            .join(offsets, ["product_id", "_b"])
+            .withColumn("version", (F.col("_before") + F.col("_r")).cast("int"))
+            .drop("_b", "_r", "_before"))
+
+
 def price_timeline(history: DataFrame) -> DataFrame:
     """Maximal intervals of one price per product (consecutive equal prices merge)."""
     versions = history.select("product_id", "price", F.col("start_date").alias("ts"),

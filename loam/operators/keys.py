@@ -32,13 +32,16 @@ def with_positions(df: DataFrame, order_by, name: str = "position", after: int |
     split. ``after`` may be a literal or a scalar Column (for example a scalar
     subquery over an existing table's maximum key).
     """
-    spark = df.sparkSession
     order = _order_exprs(order_by)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _numbered(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name, after)
+
+
+def _numbered(df: DataFrame, name: str, after: int | Column) -> DataFrame:
+    """Number rows in the partitions and the order they are in, without moving them."""
     part = F.spark_partition_id()
     bucketed = cut_lineage(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        .withColumn("_bucket", part)
+        df.withColumn("_bucket", part)
         .withColumn("_ordinal", F.monotonically_increasing_id()
                     - F.shiftleft(part.cast("long"), 33)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
@@ -61,6 +64,15 @@ def assign_keys(df: DataFrame, name: str, order_by, after: int | Column = 0) ->
     return keyed.select(name, *[c for c in df.columns if c != name])
 
 
+def assign_any_keys(df: DataFrame, name: str, after: int | Column = 0) -> DataFrame:
+    """Dense surrogate keys from ``after + 1`` in no particular order, placed first.
+
+    Rows stay in the partitions they are in, so large tables are numbered
+    without a shuffle or a sort.
+    """
+    return _numbered(df, name, after).select(name, *df.columns)
+
+
 def max_key(df: DataFrame | None, key: str) -> Column:
     """The largest key of an existing table as a scalar subquery, 0 if empty."""
     if df is None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loam.functions.scalar import HISTORY_START, OPEN_END, date_parts, instant, money, \
     period_days
-from loam.operators.keys import assign_keys, max_key
+from loam.operators.keys import assign_any_keys, assign_keys, max_key
 from loam.operators.relational import new_rows
 from loam.session import cut_lineage
 
@@ -116,22 +116,30 @@ def supplier_keys(suppliers: DataFrame, dim_supplier: DataFrame) -> DataFrame:
             .select("supplier_id", "supplier_key"))
 
 
-def load_dim_product(products: DataFrame, categories: DataFrame, suppliers: DataFrame,
-                     dim_category: DataFrame, dim_supplier: DataFrame,
-                     existing: DataFrame | None = None, as_of: str = HISTORY_START) -> DataFrame:
-    """Unseen product names as current versions from ``as_of`` to the open end.
+def loadable_products(products: DataFrame, categories: DataFrame, suppliers: DataFrame,
+                      dim_category: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    """Source products fit for the dimension, one per name: that with the smallest id.
 
     A product needs a known stock level, a category that maps to the category
-    dimension and a supplier whose contact email is in the supplier
-    dimension. Names already borne by any version are not added again;
-    changes to existing products go through type 2 history instead.
+    dimension and a supplier whose contact email is in the supplier dimension.
     """
     linked = (products.filter(F.col("available_quantity").isNotNull())
               .join(F.broadcast(category_keys(categories, dim_category)), "category_id")
               .join(supplier_keys(suppliers, dim_supplier), "supplier_id"))
-    first = _first_per(linked, "product_name", "product_id",
-                       ("category_key", "supplier_key", "price", "available_quantity",
-                        "description"))
+    return _first_per(linked, "product_name", "product_id",
+                      ("category_key", "supplier_key", "price", "available_quantity",
+                       "description"))
+
+
+def load_dim_product(products: DataFrame, categories: DataFrame, suppliers: DataFrame,
+                     dim_category: DataFrame, dim_supplier: DataFrame,
+                     existing: DataFrame | None = None, as_of: str = HISTORY_START) -> DataFrame:
+    """Unseen product names as current versions from ``as_of`` to the open end.
+
+    Names already borne by any version are not added again; changes to
+    existing products go through type 2 history instead.
+    """
+    first = loadable_products(products, categories, suppliers, dim_category, dim_supplier)
     fresh = new_rows(first, existing, ["product_name"])
     keyed = assign_keys(fresh, "product_history_id", ["product_id"],
                         after=max_key(existing, "product_history_id"))
@@ -162,16 +170,41 @@ def customer_map(customers: DataFrame, dim_customer: DataFrame) -> DataFrame:
             .select("customer_id", "customer_key"))
 
 
-def product_map(products: DataFrame, dim_product: DataFrame) -> DataFrame:
+def names_of_products(dim_product: DataFrame) -> DataFrame:
+    """product_name -> the dimension product (``_dim_product``) it stands for.
+
+    A name stands for the product that was loaded under it, whatever later
+    versions are called; a name no product was loaded under stands for the
+    product of the latest version that bore it. So a product with several
+    versions yields one fact per line, also after renames.
+    """
+    loaded = (dim_product.groupBy("product_id")
+              .agg(F.min_by("product_name", "product_history_id").alias("product_name"))
+              .select("product_name", "product_id", F.lit(1).alias("_loaded"),
+                      F.lit(0).cast("long").alias("product_history_id")))
+    borne = dim_product.select("product_name", "product_id", F.lit(0).alias("_loaded"),
+                               "product_history_id")
+    return (loaded.unionByName(borne).groupBy("product_name")
+            .agg(F.max_by("product_id", F.struct("_loaded", "product_history_id"))
+                 .alias("_dim_product"),
+                 F.max("_loaded").alias("_loaded")))
+
+
+def product_map(products: DataFrame, dim_product: DataFrame,
+                loadable: DataFrame | None = None) -> DataFrame:
     """Source product_id -> dimension product_id and source price, through the name.
 
-    A name resolves to the product of the latest version that bore it, so a
-    product with several versions yields one fact per line.
+    ``loadable`` holds the source products fit for the dimension. Where it is
+    given, a name that only a rename brought into the dimension counts for
+    those alone: an unfit product stays out when another takes its name.
     """
-    latest = (dim_product.groupBy("product_name")
-              .agg(F.max_by("product_id", "product_history_id").alias("_dim_product")))
-    return (products.select("product_id", "product_name", "price")
-            .join(latest, "product_name")
+    named = (products.select("product_id", "product_name", "price")
+             .join(names_of_products(dim_product), "product_name"))
+    if loadable is not None:
+        fit = loadable.select("product_id", F.lit(True).alias("_fit"))
+        named = named.join(fit, "product_id", "left").filter(
+            (F.col("_loaded") == 1) | F.col("_fit"))
+    return (named
             .select("product_id", "_dim_product", "price"))
 
 
@@ -182,29 +215,33 @@ def date_map(dim_date: DataFrame) -> DataFrame:
 
 def fact_lines_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                      products: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                     dim_date: DataFrame) -> DataFrame:
-    """Order lines resolved to dimension keys and priced at the source product price."""
+                     dim_date: DataFrame, loadable: DataFrame | None = None) -> DataFrame:
+    """Order lines resolved to dimension keys and priced at the source product price.
+
+    ``source_product_id`` is the product the line itself names; it is not stored.
+    """
     heads = (orders.select("order_id", "customer_id", F.col("order_date").alias("date"))
              .join(customer_map(customers, dim_customer), "customer_id")
              .join(date_map(dim_date), "date"))
     return (lines.select("order_detail_id", "order_id", "product_id", "quantity")
             .join(heads, "order_id")
-            .join(product_map(products, dim_product), "product_id")
+            .join(product_map(products, dim_product, loadable), "product_id")
             .select("customer_key", F.col("_dim_product").alias("product_id"), "date_key",
                     "order_detail_id", "quantity",
-                    money("price", "quantity").alias("total_price")))
+                    money("price", "quantity").alias("total_price"),
+                    F.col("product_id").alias("source_product_id")))
 
 
 def fact_lines_rental(lines: DataFrame, rentals: DataFrame, customers: DataFrame,
                       products: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                      dim_date: DataFrame) -> DataFrame:
+                      dim_date: DataFrame, loadable: DataFrame | None = None) -> DataFrame:
     heads = (rentals.select("rental_id", "customer_id", F.col("rental_date").alias("date"),
                             period_days("rental_date", "return_date").alias("days_rented"))
              .join(customer_map(customers, dim_customer), "customer_id")
              .join(date_map(dim_date), "date"))
     return (lines.select("rental_detail_id", "rental_id", "product_id", "quantity")
             .join(heads, "rental_id")
-            .join(product_map(products, dim_product), "product_id")
+            .join(product_map(products, dim_product, loadable), "product_id")
             .select("customer_key", F.col("_dim_product").alias("product_id"), "date_key",
                     "rental_detail_id", "quantity", "days_rented",
                     money("price", "quantity", "days_rented").alias("total_price")))
@@ -213,33 +250,47 @@ def fact_lines_rental(lines: DataFrame, rentals: DataFrame, customers: DataFrame
 FACT_SKIP_KEY = ["customer_key", "product_id", "date_key"]
 
 
-def _unseen_facts(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
+def header_dates(headers: DataFrame, column: str, dim_date: DataFrame) -> DataFrame:
+    """date_key of each day the headers carry: at most one row per calendar day."""
+    days = headers.select(F.col(column).alias("date")).distinct()
+    return days.join(date_map(dim_date), "date").select("date_key")
+
+
+def _unseen_facts(candidates: DataFrame, existing: DataFrame | None,
+                  dates: DataFrame | None) -> DataFrame:
     """Candidates whose (customer, product, date) has no fact yet.
 
-    Existing facts are first cut down to the dates the candidates carry (a
-    broadcast of at most one row per calendar day), so an incremental load
-    reads the key columns of recent facts, not of the whole history.
+    With ``dates``, the days the candidates can carry, an incremental load
+    compares with the facts of those days, not with the whole history.
     """
     if existing is None:
         return candidates
-    dates = F.broadcast(candidates.select("date_key").distinct())
-    recent = existing.select(*FACT_SKIP_KEY).join(dates, "date_key", "left_semi")
+    recent = existing.select(*FACT_SKIP_KEY)
+    if dates is not None:
+        recent = recent.join(F.broadcast(dates), "date_key", "left_semi")
     return new_rows(candidates, recent, FACT_SKIP_KEY)
 
 
-def load_fact_sales(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def load_fact_sales(candidates: DataFrame, existing: DataFrame | None = None,
+                    dates: DataFrame | None = None) -> DataFrame:
     """New sales facts: lines whose (customer, product, date) is not loaded yet.
 
     Lines sharing that triple in one batch all load; a later line with a
     triple loaded by an earlier batch is skipped.
     """
-    return assign_keys(_unseen_facts(candidates, existing), "sales_id", ["order_detail_id"],
-                       after=max_key(existing, "sales_id"))
+    return keyed_sales(_unseen_facts(candidates, existing, dates), existing)
 
 
-def load_fact_rental(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    return assign_keys(_unseen_facts(candidates, existing), "rental_fact_id",
-                       ["rental_detail_id"], after=max_key(existing, "rental_fact_id"))
+def keyed_sales(lines: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Resolved order lines as facts keyed after the existing ones."""
+    return assign_any_keys(lines.drop("source_product_id"), "sales_id",
+                           after=max_key(existing, "sales_id"))
+
+
+def load_fact_rental(candidates: DataFrame, existing: DataFrame | None = None,
+                     dates: DataFrame | None = None) -> DataFrame:
+    return assign_any_keys(_unseen_facts(candidates, existing, dates), "rental_fact_id",
+                           after=max_key(existing, "rental_fact_id"))
 
 
 def describe_sales(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -252,6 +303,27 @@ def describe_sales(facts: DataFrame, dim_customer: DataFrame, dim_product: DataF
             .join(date_map(dim_date), "date_key"))
 
 
+def feed_in_dimension_keys(changes: DataFrame, loaded: DataFrame, categories: DataFrame,
+                           suppliers: DataFrame, dim_product: DataFrame, dim_category: DataFrame,
+                           dim_supplier: DataFrame) -> DataFrame:
+    """The product change feed with dimension keys in place of source ids.
+
+    ``loaded`` holds the source products the dimension took in; changes to
+    others are left out. A category or supplier without a dimension row
+    becomes NULL.
+    """
+    ids = (loaded.select("product_id", "product_name")
+           .join(names_of_products(dim_product).filter("_loaded = 1"), "product_name")
+           .select("product_id", "_dim_product"))
+    return (changes.join(ids, "product_id")
+            .join(F.broadcast(category_keys(categories, dim_category)), "category_id", "left")
+            .join(supplier_keys(suppliers, dim_supplier), "supplier_id", "left")
+            .select("change_id", F.col("_dim_product").alias("product_id"), "changed_at",
+                    "product_name", F.col("category_key").alias("category_id"),
+                    F.col("supplier_key").alias("supplier_id"), "price", "available_quantity",
+                    "description"))
+
+
 def build_dimensions(t: dict[str, DataFrame], as_of: str = HISTORY_START) -> dict[str, DataFrame]:
     """All five dimensions loaded into an empty warehouse from the feeds ``t``."""
     dims = {

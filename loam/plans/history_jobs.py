@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loam.functions.scalar import HISTORY_START
 from loam.operators import history as H
+from loam.operators import warehouse as W
 from loam.operators.relational import lookup_scalar
+from loam.operators.sales import REVENUE, sales
 from loam.session import run_dir
 from loam.sources.feeds import read_feeds, read_table
 from loam.sources.sinks import snapshot
@@ -59,6 +61,47 @@ def product_price_timeline(spark: SparkSession, root: str) -> DataFrame:
     return H.price_timeline(product_history(spark, root))
 
 
+def sales_at_price_when_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale at the price in force when its day began, beside today's catalogue price.
+
+    Sales older than the history take the price of the product's first version.
+    """
+    t = read_feeds(spark, root, ["shop_order_lines", "shop_orders", "shop_products"])
+    sale = sales(t["shop_order_lines"], t["shop_orders"], t["shop_products"])
+    prices = H.at_midnight(sale.select("product_id", "date").distinct(),
+                           product_history(spark, root), "price", "_then")
+    then = F.coalesce("_then", "price")
+    amount = (then * F.col("quantity")).cast(REVENUE)
+    loaded = F.col("amount").cast(REVENUE)
+    return sale.join(prices, ["product_id", "date"]).select(
+        "order_detail_id", "product_id", "date", "quantity", then.alias("price_when_sold"),
+        amount.alias("amount_when_sold"), loaded.alias("amount_loaded"),
+        (amount - loaded).cast(REVENUE).alias("difference"))
+
+
+def warehouse_history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each loaded product with the sales facts dated inside their interval."""
+    t = read_feeds(spark, root)
+    dims = W.build_dimensions(t)
+    lines = W.fact_lines_sales(t["shop_order_lines"], t["shop_orders"], t["shop_customers"],
+                               t["shop_products"], dims["dim_customer"], dims["dim_product"],
+                               dims["dim_date"])
+    per_day = (lines.groupBy(F.col("source_product_id").alias("product_id"), "date_key")
+               .agg(F.count(F.lit(1)).alias("facts"), F.sum("quantity").alias("units"),
+                    F.sum("total_price").alias("revenue"))
+               .join(W.date_map(dims["dim_date"]), "date_key").drop("date_key"))
+    loaded = t["shop_products"].join(dims["dim_product"], "product_name", "left_semi")
+    versions = H.with_version_numbers(
+        product_history(spark, root).join(loaded, "product_id", "left_semi"))
+    sold = (H.at_midnight(per_day, versions, "start_date", "start_date")
+            .groupBy("product_id", "start_date")
+            .agg(*[F.sum(c).alias(c) for c in ("facts", "units", "revenue")]))
+    return versions.join(sold, ["product_id", "start_date"], "left").select(
+        "product_id", "version", "product_name", "price", "start_date", "end_date",
+        "current_flag", *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in
+                          (("facts", "long"), ("units", "long"), ("revenue", REVENUE))])
+
+
 def change_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The change feed without re-delivered messages."""
     return H.dedupe_feed(read_table(spark, root, "shop_product_changes"))

@@ -1,73 +1,5 @@
 -- First product versions linked to category and supplier dimension keys.
-WITH RECURSIVE ordered AS (
-  SELECT row_number() OVER (ORDER BY supplier_id) AS rn, supplier_id, contact_email, contact_phone
-  FROM shop_suppliers
-), walk(rn, emails, phones, taken) AS (
-  SELECT 0, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]), CAST(NULL AS BIGINT)
-  UNION ALL
-  SELECT o.rn,
-         CASE WHEN coalesce(list_contains(w.emails, o.contact_email), false)
-                OR coalesce(list_contains(w.phones, o.contact_phone), false)
-              THEN w.emails ELSE list_append(w.emails, o.contact_email) END,
-         CASE WHEN coalesce(list_contains(w.emails, o.contact_email), false)
-                OR coalesce(list_contains(w.phones, o.contact_phone), false)
-              THEN w.phones ELSE list_append(w.phones, o.contact_phone) END,
-         CASE WHEN coalesce(list_contains(w.emails, o.contact_email), false)
-                OR coalesce(list_contains(w.phones, o.contact_phone), false)
-              THEN NULL ELSE o.supplier_id END
-  FROM walk w JOIN ordered o ON o.rn = w.rn + 1
-), dim_supplier AS (
-  SELECT row_number() OVER (ORDER BY supplier_id) AS supplier_key, *
-  FROM shop_suppliers WHERE supplier_id IN (SELECT taken FROM walk WHERE taken IS NOT NULL)
-), dim_customer AS (
-  SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, * FROM (
-    SELECT * FROM shop_customers WHERE birth_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY email ORDER BY customer_id) = 1)
-), dim_category AS (
-  SELECT row_number() OVER (ORDER BY min(category_id)) AS category_key, category_name
-  FROM shop_categories GROUP BY category_name
-), product_in AS (
-  SELECT p.*, dc.category_key, ds.supplier_key
-  FROM shop_products p
-  JOIN shop_categories c ON c.category_id = p.category_id
-  JOIN dim_category dc ON dc.category_name = c.category_name
-  JOIN shop_suppliers s ON s.supplier_id = p.supplier_id
-  JOIN dim_supplier ds ON ds.contact_email = s.contact_email
-  WHERE p.available_quantity IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY p.product_name ORDER BY p.product_id) = 1
-), dim_product AS (
-  SELECT row_number() OVER (ORDER BY product_id) AS product_history_id,
-         row_number() OVER (ORDER BY product_id) AS dim_product_id, *
-  FROM product_in
-), dim_date AS (
-  SELECT row_number() OVER (ORDER BY date) AS date_key, date
-  FROM (SELECT order_date AS date FROM shop_orders UNION SELECT rental_date FROM shop_rentals)
-), sales AS (
-  SELECT row_number() OVER (ORDER BY l.order_detail_id) AS sales_id, l.order_detail_id,
-         dc.email AS customer_email, dp.product_name, o.order_date AS date, l.quantity,
-         CAST(l.quantity * p.price AS DECIMAL(10,2)) AS total_price, dp.category_key,
-         o.extracted_at
-  FROM shop_order_lines l
-  JOIN shop_orders o ON o.order_id = l.order_id
-  JOIN shop_customers c ON c.customer_id = o.customer_id
-  JOIN dim_customer dc ON dc.email = c.email
-  JOIN shop_products p ON p.product_id = l.product_id
-  JOIN dim_product dp ON dp.product_name = p.product_name
-  JOIN dim_date dd ON dd.date = o.order_date
-), rentals AS (
-  SELECT row_number() OVER (ORDER BY l.rental_detail_id) AS rental_fact_id,
-         dc.email AS customer_email, dp.product_name, r.rental_date AS date, l.quantity,
-         CAST(date_diff('day', r.rental_date, r.return_date) AS INT) AS days_rented,
-         CAST(l.quantity * p.price * date_diff('day', r.rental_date, r.return_date)
-              AS DECIMAL(10,2)) AS total_price, dp.category_key
-  FROM shop_rental_lines l
-  JOIN shop_rentals r ON r.rental_id = l.rental_id
-  JOIN shop_customers c ON c.customer_id = r.customer_id
-  JOIN dim_customer dc ON dc.email = c.email
-  JOIN shop_products p ON p.product_id = l.product_id
-  JOIN dim_product dp ON dp.product_name = p.product_name
-  JOIN dim_date dd ON dd.date = r.rental_date
-)
+{{star_schema}}
 SELECT product_history_id, dim_product_id AS product_id, product_name, category_key AS category_id,
        supplier_key AS supplier_id, price, available_quantity, description,
        TIMESTAMP '2023-12-31 00:00:00' AS start_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date,

@@ -11,7 +11,9 @@ the steps it has finished itself, so facts can use the dimension keys it just
 added. Each step checks its rows, writes its table's partition for the run
 (an overwrite, so a step cut short by a failure is simply written again) and
 only then records the step in the journal. Restarting a run with the same
-id skips recorded steps; a run that never commits stays invisible.
+id skips recorded steps; a run that never commits stays invisible. A step may
+also replace its table (product history closes stored versions): its journal
+row names the runs whose rows it stands for, and readers leave those out.
 """
 
 from __future__ import annotations
@@ -26,10 +28,13 @@ from pyspark.sql import functions as F
 from loam.functions.scalar import HISTORY_START
 from loam.operators import integrity as I
 from loam.operators import warehouse as W
+from loam.operators.history import apply_changes
+from loam.operators.relational import new_rows
 from loam.sources.feeds import read_optional
 from loam.tables import WAREHOUSE, WAREHOUSE_ORDER
 
 COMMIT_STEP = "_committed"
+JOURNAL = "rows long, replaces array<string>, run string, step string"
 
 
 @dataclass
@@ -38,30 +43,35 @@ class WarehouseStore:
     root: str
     _rows: list | None = None
 
-    def journal_rows(self) -> list[tuple[str, str, int]]:
-        """(run, step, rows) for every recorded step; one row per step, so small.
+    def journal_rows(self) -> list[tuple[str, str, int, list[str]]]:
+        """(run, step, rows, replaced runs) of every recorded step; one row per step, so small.
 
         Read once per store; steps this store records are added as it goes.
         """
         if self._rows is None:
-            j = read_optional(self.spark, f"{self.root}/_journal")
+            j = read_optional(self.spark, f"{self.root}/_journal", JOURNAL)
             self._rows = [] if j is None else [
-                (r["run"], r["step"], r["rows"]) for r in
-                j.select(F.col("run").cast("string"), F.col("step").cast("string"),
-                         "rows").collect()]
+                (r["run"], r["step"], r["rows"], r["replaces"] or []) for r in j.collect()]
         return self._rows
 
     def committed_runs(self) -> set[str]:
-        return {run for run, step, _ in self.journal_rows() if step == COMMIT_STEP}
+        return {run for run, step, *_ in self.journal_rows() if step == COMMIT_STEP}
 
     def steps_done(self, run: str) -> dict[str, int]:
-        return {step: rows for r, step, rows in self.journal_rows() if r == run}
+        return {step: rows for r, step, rows, _ in self.journal_rows() if r == run}
 
-    def visible(self, table: str, run: str | None = None) -> DataFrame | None:
-        """Rows of committed runs, plus this run's rows if its step is recorded."""
+    def visible_runs(self, table: str, run: str | None = None) -> set[str]:
+        """Committed runs, and this run if its step is recorded, without replaced ones."""
         runs = self.committed_runs()
         if run is not None and table in self.steps_done(run):
             runs.add(run)
+        replaced = {old for r, step, _, replaces in self.journal_rows()
+                    if r in runs and step == table for old in replaces}
+        return runs - replaced
+
+    def visible(self, table: str, run: str | None = None) -> DataFrame | None:
+        """The table's rows as the visible runs left them."""
+        runs = self.visible_runs(table, run)
         if not runs:
             return None
         df = read_optional(self.spark, f"{self.root}/{table}")
@@ -70,22 +80,28 @@ class WarehouseStore:
         return (df.filter(F.col("load_run").cast("string").isin(sorted(runs)))
                 .select(*WAREHOUSE[table].names))
 
-    def write_step(self, table: str, run: str, rows: DataFrame) -> int:
+    def write_step(self, table: str, run: str, rows: DataFrame, replace: bool = False) -> int:
         """Check a step's rows, write them as the run's partition, then record the step.
 
         The rows arrive materialised (key assignment cuts their lineage), so
-        checking them before the write does not compute them twice.
+        checking them before the write does not compute them twice. With
+        ``replace`` they stand for all the table held before.
         """
+        replaces = sorted(self.visible_runs(table, run) - {run}) if replace else []
         rows = rows.select(*WAREHOUSE[table].names)
         n = _check(table, rows, self, run)
         rows.write.mode("overwrite").parquet(f"{self.root}/{table}/load_run={run}")
-        self._record(run, table, n)
+        self._record(run, table, n, replaces)
         return n
 
-    def _record(self, run: str, step: str, rows: int) -> None:
-        (self.spark.createDataFrame([(rows,)], "rows long").coalesce(1).write.mode("overwrite")
+    def _record(self, run: str, step: str, rows: int, replaces: list[str] | None = None) -> None:
+        known = self.journal_rows()
+        names = F.array(*[F.lit(r) for r in replaces or []]).cast("array<string>")
+        (self.spark.range(1, numPartitions=1)
+         .select(F.lit(rows).cast("long").alias("rows"), names.alias("replaces"))
+         .write.mode("overwrite")
          .parquet(f"{self.root}/_journal/run={run}/step={step}"))
-        self.journal_rows().append((run, step, rows))
+        known.append((run, step, rows, replaces or []))
 
     def commit(self, run: str) -> None:
         self._record(run, COMMIT_STEP, 0)
@@ -100,8 +116,9 @@ def _check(table: str, written: DataFrame, store: WarehouseStore, run: str) -> i
     found = [written.groupBy().count().select(F.lit("rows").alias("kind"), "count"),
              I.not_null_violations(written, table, spec.key, spec.required).groupBy().count()
              .select(F.lit("NULL in a required column").alias("kind"), "count"),
-             I.unique_violations(written, table, [spec.key, *spec.unique]).groupBy().count()
-             .select(F.lit("repeated key").alias("kind"), "count")]
+             *[written.filter(F.col(c).isNotNull()).groupBy(c).count().filter("count > 1")
+               .groupBy().count().select(F.lit(f"repeated {c}").alias("kind"), "count")
+               for c in (spec.key, *spec.unique)]]
     for ref in spec.references:
         parent = store.visible(ref.parent, run)
         if parent is not None:
@@ -134,16 +151,22 @@ def _step_rows(step: str, t: dict[str, DataFrame], store: WarehouseStore, run: s
                                   dim("dim_category"), dim("dim_supplier"), existing, as_of)
     if step == "dim_date":
         return W.load_dim_date(t["shop_orders"], t["shop_rentals"], existing)
+    loadable = W.loadable_products(t["shop_products"], t["shop_categories"], t["shop_suppliers"],
+                                   dim("dim_category"), dim("dim_supplier"))
     if step == "fact_sales":
         candidates = W.fact_lines_sales(t["shop_order_lines"], t["shop_orders"],
                                         t["shop_customers"], t["shop_products"],
-                                        dim("dim_customer"), dim("dim_product"), dim("dim_date"))
-        return W.load_fact_sales(candidates, existing)
+                                        dim("dim_customer"), dim("dim_product"), dim("dim_date"),
+                                        loadable)
+        return W.load_fact_sales(candidates, existing, W.header_dates(
+            t["shop_orders"], "order_date", dim("dim_date")))
     if step == "fact_rental":
         candidates = W.fact_lines_rental(t["shop_rental_lines"], t["shop_rentals"],
                                          t["shop_customers"], t["shop_products"],
-                                         dim("dim_customer"), dim("dim_product"), dim("dim_date"))
-        return W.load_fact_rental(candidates, existing)
+                                         dim("dim_customer"), dim("dim_product"), dim("dim_date"),
+                                         loadable)
+        return W.load_fact_rental(candidates, existing, W.header_dates(
+            t["shop_rentals"], "rental_date", dim("dim_date")))
     raise ValueError(step)
 
 
@@ -185,6 +208,56 @@ def refresh(spark: SparkSession, t: dict[str, DataFrame], warehouse: str,
                                  "table_name string, rows_added long")
 
 
+def apply_product_changes(spark: SparkSession, t: dict[str, DataFrame], changes: DataFrame,
+                          warehouse: str) -> None:
+    """Apply a batch of product changes to the stored dim_product as type 2 history.
+
+    Superseded versions are closed and new ones added in one committed run;
+    facts keep pointing at their product, whose id its versions share.
+    """
+    store, run = WarehouseStore(spark, warehouse), f"run-{uuid.uuid4().hex}"
+    product, category, supplier = (store.visible(name) for name in
+                                   ("dim_product", "dim_category", "dim_supplier"))
+    loaded = W.loadable_products(t["shop_products"], t["shop_categories"], t["shop_suppliers"],
+                                 category, supplier)
+    feed = W.feed_in_dimension_keys(changes, loaded, t["shop_categories"], t["shop_suppliers"],
+                                    product, category, supplier)
+    store.write_step("dim_product", run, apply_changes(product, feed), replace=True)
+    store.commit(run)
+
+
+def recover_sales(spark: SparkSession, t: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Append a fact for every loadable order line that has none; counts per extraction month.
+
+    Refreshes skip a line when an earlier run left a fact of the same
+    customer, product and date, though it may be another purchase. Facts name
+    their order line, so the lines without one are an anti-join.
+    """
+    store, run = WarehouseStore(spark, warehouse), f"run-{uuid.uuid4().hex}"
+    facts = store.visible("fact_sales")
+    lines = W.fact_lines_sales(t["shop_order_lines"], t["shop_orders"], t["shop_customers"],
+                               t["shop_products"], store.visible("dim_customer"),
+                               store.visible("dim_product"), store.visible("dim_date"))
+    missing = new_rows(lines, facts, ["order_detail_id"])
+    store.write_step("fact_sales", run, W.keyed_sales(missing, facts))
+    store.commit(run)
+    added = spark.read.schema(WAREHOUSE["fact_sales"].schema).parquet(
+        f"{warehouse}/fact_sales/load_run={run}")
+    both = (facts.select("order_detail_id", F.lit(None).cast("decimal(10,2)").alias("_amount"),
+                         F.lit(0).alias("_new"))
+            .unionByName(added.select("order_detail_id", F.col("total_price").alias("_amount"),
+                                      F.lit(1).alias("_new"))))
+    months = t["shop_orders"].select(
+        "order_id", F.trunc("extracted_at", "month").alias("month"))
+    return (both.join(t["shop_order_lines"].select("order_detail_id", "order_id"),
+                      "order_detail_id")
+            .join(months, "order_id").groupBy("month")
+            .agg(F.sum(1 - F.col("_new")).cast("long").alias("facts_loaded"),
+                 F.sum("_new").cast("long").alias("facts_recovered"),
+                 F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(20,2)")
+                 .alias("amount_recovered")))
+
+
 def table_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows per warehouse table over committed runs."""
     store = WarehouseStore(spark, warehouse)

@@ -2,7 +2,9 @@
 
 Each ``<job>.sql`` file sits beside the job's module and reads the feeds as
 views named after them (``shop_orders``, ...). Tests run the SQL and the job
-on the same tables and compare the results.
+on the same tables and compare the results. Common table expressions that
+several files need stand once in a ``<name>.part`` file; ``{{name}}`` in a
+``.sql`` file stands for that text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def with_parts(sql: str) -> str:
+    """The SQL text with its ``{{name}}`` parts filled in."""
+    for part in _HERE.rglob("*.part"):
+        sql = sql.replace("{{" + part.stem + "}}", part.read_text())
+    return sql
+
+
 def all_reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every ``.sql`` file in the package."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.rglob("*.sql"))}
+    return {p.stem: with_parts(p.read_text()) for p in sorted(_HERE.rglob("*.sql"))}

@@ -23,19 +23,17 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table."""
-    df.write.mode("append").parquet(path)
-
-
 def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
     """Write the marker that makes a run folder visible to readers."""
-    spark.createDataFrame([(note,)], "note string").coalesce(1) \
+    spark.range(1, numPartitions=1).select(F.lit(note).alias("note")) \
         .write.mode("overwrite").parquet(f"{folder}/{COMMIT_MARKER}")
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    return read_optional(spark, f"{folder}/{COMMIT_MARKER}") is not None
+def committed_note(spark: SparkSession, folder: str) -> str | None:
+    """The note in the folder's marker, None where there is no marker."""
+    marker = read_optional(spark, f"{folder}/{COMMIT_MARKER}")
+    row = marker.first() if marker is not None else None
+    return None if row is None else row["note"]
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str],

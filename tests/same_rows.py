@@ -33,11 +33,19 @@ def duck_rows(sql: str, root: str):
     return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
+# Fact keys follow no order: they must be unique, their values are not compared.
+UNORDERED_KEYS = {"sales_id", "rental_fact_id"}
+
+
 def assert_same_rows(df, sql: str, root: str):
     """The job's rows equal the reference SQL's rows as a multiset."""
     cols, expected = duck_rows(sql, root)
     assert df.columns == cols, (df.columns, cols)
-    got = rows_of([r.asDict() for r in df.collect()], cols)
+    rows = [r.asDict() for r in df.collect()]
+    for key in UNORDERED_KEYS & set(cols):
+        assert len({r[key] for r in rows} - {None}) == len(rows)
+    cols = [c for c in cols if c not in UNORDERED_KEYS]
+    got = rows_of(rows, cols)
     want = rows_of(expected, cols)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want

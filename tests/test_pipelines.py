@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from loam.plans.ingest import cleansed_feeds, ingest_operational_tables
+from loam.plans.ingest import ingest_operational_tables, ingested_feeds
 from loam.plans.source_jobs import append_batches, read_appended
 from loam.plans.refresh import refresh, table_totals
 from loam.sources.csv import read_csv_feed, write_csv_feed
@@ -30,7 +30,7 @@ def test_ingest_counts(spark, small):
 
 
 def test_refresh_twice_adds_nothing_and_resume_matches(spark, small):
-    t = cleansed_feeds(spark, small)
+    t = ingested_feeds(spark, small)
     wh = _fresh(spark)
     first = {r.table_name: r.rows_added for r in refresh(spark, t, wh).collect()}
     second = {r.table_name: r.rows_added for r in refresh(spark, t, wh).collect()}
