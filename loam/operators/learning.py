@@ -67,12 +67,6 @@ def holdout_accuracy(labelled: DataFrame, train_share: float = 0.8, seed: int =
     return float(row[0]) if row[0] is not None else float("nan")
 
 
-def monthly_units(sale: DataFrame) -> DataFrame:
-    """product_id, month (first day), units: sale quantities per product and month."""
-    return (sale.groupBy("product_id", F.trunc("date", "month").alias("month"))
-            .agg(F.sum("quantity").cast("long").alias("units")))
-
-
 def forecast_next_month(monthly: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Next month's units per product by simple exponential smoothing.
 

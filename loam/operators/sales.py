@@ -35,6 +35,31 @@ def sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame
             .withColumn("amount", F.col("price") * F.col("quantity")))
 
 
+def product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                  period: Column, since: str | None = None,
+                  before: str | None = None) -> DataFrame:
+    """Sales summed per product and ``period`` (an expression over ``date``).
+
+    A product has one price, so quantities are summed first and only one row
+    per product and period meets the product table: the best seller's lines
+    never travel to one task. ``since`` and ``before`` bound the order date
+    and reach the scan. Columns: product_id, period, units, lines, amount and
+    the product's category_id and supplier_id.
+    """
+    heads = orders.select("order_id", F.col("order_date").alias("date"))
+    if since:
+        heads = heads.filter(F.col("date") >= F.lit(since).cast("date"))
+    if before:
+        heads = heads.filter(F.col("date") < F.lit(before).cast("date"))
+    sums = (lines.filter(F.col("quantity") > 0).select("order_id", "product_id", "quantity")
+            .join(heads, "order_id").groupBy("product_id", period.alias("period"))
+            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
+    priced = products.filter(F.col("price") > 0).select("product_id", "price", "category_id",
+                                                        "supplier_id")
+    return sums.join(priced, "product_id").withColumn(
+        "amount", (F.col("price") * F.col("units")).cast("decimal(38,2)")).drop("price")
+
+
 def rental_lines_counted(lines: DataFrame, rentals: DataFrame, products: DataFrame) -> DataFrame:
     """Counting rental lines with days and amount = quantity x price x days."""
     good_lines = lines.filter(F.col("quantity") > 0).select(
@@ -47,19 +72,19 @@ def rental_lines_counted(lines: DataFrame, rentals: DataFrame, products: DataFra
             .withColumn("amount", F.col("price") * F.col("quantity") * F.col("days")))
 
 
-def revenue_by_category_quarter(sale: DataFrame, categories: DataFrame) -> DataFrame:
+def revenue_by_category_quarter(quarterly: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue, units and lines per category name and calendar quarter.
 
-    The category comes with the sale's product; the category table is
-    broadcast (a fixed handful of rows), so one aggregation is all it takes.
+    ``quarterly`` holds product sales per first day of the quarter; the
+    category table is broadcast (a fixed handful of rows).
     """
     names = F.broadcast(categories.select("category_id", "category_name"))
-    return (sale.join(names, "category_id", "left")
-            .groupBy("category_name", F.year("date").alias("year"),
-                     F.quarter("date").alias("quarter"))
+    return (quarterly.join(names, "category_id", "left")
+            .groupBy("category_name", F.year("period").alias("year"),
+                     F.quarter("period").alias("quarter"))
             .agg(F.sum("amount").cast(REVENUE).alias("revenue"),
-                 F.sum("quantity").cast("long").alias("units"),
-                 F.count(F.lit(1)).alias("lines")))
+                 F.sum("units").cast("long").alias("units"),
+                 F.sum("lines").cast("long").alias("lines")))
 
 
 def rental_revenue_by_month(counted: DataFrame) -> DataFrame:
@@ -88,9 +113,9 @@ def top_k_per_group(df: DataFrame, group: str, order, k: int, spread_by: str,
             .drop("_r"))
 
 
-def top_products_by_revenue(sale: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    per_year = (sale.groupBy(F.year("date").alias("year"), "product_id")
-                .agg(F.sum("amount").alias("revenue")))
+def top_products_by_revenue(yearly: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    per_year = yearly.select(F.col("period").alias("year"), "product_id",
+                             F.col("amount").alias("revenue"))
     top = top_k_per_group(per_year, "year", [F.col("revenue").desc(), F.col("product_id")], k,
                           "product_id")
     return (top.join(products.select("product_id", "product_name"), "product_id", "left")
@@ -108,16 +133,18 @@ def customer_lifetime_value(sale: DataFrame, customers: DataFrame) -> DataFrame:
     return per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
-def monthly_revenue_running_total(sale: DataFrame) -> DataFrame:
-    monthly = (sale.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+def monthly_revenue_running_total(by_month: DataFrame) -> DataFrame:
+    monthly = (by_month.groupBy(F.year("period").alias("year"), F.month("period").alias("month"))
                .agg(F.sum("amount").cast(REVENUE).alias("revenue")))
     ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn("ytd_revenue", F.sum("revenue").over(ytd).cast(REVENUE))
 
 
-def revenue_rollup_year_quarter_month(sale: DataFrame) -> DataFrame:
-    dated = sale.select(F.year("date").alias("year"), F.quarter("date").alias("quarter"),
-                        F.month("date").alias("month"), "amount")
+def revenue_rollup_year_quarter_month(by_month: DataFrame) -> DataFrame:
+    # One row per month before the rollup copies rows for every level.
+    months = by_month.groupBy("period").agg(F.sum("amount").alias("amount"))
+    dated = months.select(F.year("period").alias("year"), F.quarter("period").alias("quarter"),
+                          F.month("period").alias("month"), "amount")
     rolled = (dated.rollup("year", "quarter", "month")
               .agg(F.sum("amount").cast(REVENUE).alias("revenue"),
                    F.grouping_id().alias("_gid")))
@@ -189,9 +216,8 @@ def revenue_by_age_band(sale: DataFrame, customers: DataFrame) -> DataFrame:
                  .alias("customers")))
 
 
-def stock_shortfall(sale: DataFrame, products: DataFrame, year: int = 2024) -> DataFrame:
-    sold = (sale.filter(F.year("date") == year).groupBy("product_id")
-            .agg(F.sum("quantity").cast("long").alias("units_sold")))
+def stock_shortfall(sold_in_year: DataFrame, products: DataFrame) -> DataFrame:
+    sold = sold_in_year.select("product_id", F.col("units").cast("long").alias("units_sold"))
     return (sold.join(products.select("product_id", "product_name", "available_quantity"),
                       "product_id")
             .filter(F.col("available_quantity") < F.col("units_sold"))
@@ -215,7 +241,15 @@ def monthly_cohort_retention(sale: DataFrame, customers: DataFrame) -> DataFrame
                     (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
 
 
-def basket_product_pairs(sale: DataFrame, min_orders: int = 5) -> DataFrame:
+def baskets(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct products of each order, of lines that count as sales."""
+    bought = lines.filter(F.col("quantity") > 0).select("order_id", "product_id").distinct()
+    return (bought.join(orders.select("order_id"), "order_id", "left_semi")
+            .join(products.filter(F.col("price") > 0).select("product_id"), "product_id",
+                  "left_semi"))
+
+
+def basket_product_pairs(baskets: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products in at least ``min_orders`` common orders.
 
     Products in fewer than ``min_orders`` orders cannot be in such a pair, so
@@ -223,7 +257,6 @@ def basket_product_pairs(sale: DataFrame, min_orders: int = 5) -> DataFrame:
     product once. A very large basket makes one skewed join partition, which
     adaptive execution splits.
     """
-    baskets = sale.select("order_id", "product_id").distinct()
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_orders).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")

@@ -6,12 +6,12 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.operators import sales as S
 from loam.operators.pricing import order_totals as order_totals_op
-from loam.sources.feeds import read_feeds
+from loam.sources.feeds import read_feeds, read_table
 
 
 def _sale(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -20,10 +20,16 @@ def _sale(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFram
     return S.sales(t["shop_order_lines"], t["shop_orders"], t["shop_products"]), t
 
 
+def _product_sales(spark: SparkSession, root: str, period: Column, **bounds: str) -> DataFrame:
+    t = read_feeds(spark, root, ["shop_order_lines", "shop_orders", "shop_products"])
+    return S.product_sales(t["shop_order_lines"], t["shop_orders"], t["shop_products"], period,
+                           **bounds)
+
+
 def revenue_by_category_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Sales revenue, units and lines per category and calendar quarter."""
-    sale, t = _sale(spark, root)
-    return S.revenue_by_category_quarter(sale, t["shop_categories"])
+    quarterly = _product_sales(spark, root, F.trunc("date", "quarter"))
+    return S.revenue_by_category_quarter(quarterly, read_table(spark, root, "shop_categories"))
 
 
 def rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +42,8 @@ def rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k best-selling products by revenue in each year."""
-    sale, t = _sale(spark, root)
-    return S.top_products_by_revenue(sale, t["shop_products"], k)
+    yearly = _product_sales(spark, root, F.year("date"))
+    return S.top_products_by_revenue(yearly, read_table(spark, root, "shop_products"), k)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
@@ -48,20 +54,20 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue with a year-to-date running total."""
-    sale, _ = _sale(spark, root)
-    return S.monthly_revenue_running_total(sale)
+    return S.monthly_revenue_running_total(
+        _product_sales(spark, root, F.trunc("date", "month")))
 
 
 def revenue_rollup_year_quarter_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by month with quarter, year and grand-total subtotals."""
-    sale, _ = _sale(spark, root)
-    return S.revenue_rollup_year_quarter_month(sale)
+    return S.revenue_rollup_year_quarter_month(
+        _product_sales(spark, root, F.trunc("date", "month")))
 
 
 def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Each supplier's revenue and its share of all sales revenue."""
-    sale, t = _sale(spark, root)
-    return S.supplier_revenue_share(sale, t["shop_suppliers"])
+    ever = _product_sales(spark, root, F.lit(0))
+    return S.supplier_revenue_share(ever, read_table(spark, root, "shop_suppliers"))
 
 
 def customer_rfm_scores(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
@@ -78,8 +84,9 @@ def revenue_by_age_band(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_shortfall(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Products that sold more units in ``year`` than they have in stock."""
-    sale, t = _sale(spark, root)
-    return S.stock_shortfall(sale, t["shop_products"], year)
+    sold = _product_sales(spark, root, F.lit(year), since=f"{year}-01-01",
+                          before=f"{year + 1}-01-01")
+    return S.stock_shortfall(sold, read_table(spark, root, "shop_products"))
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +97,9 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_product_pairs(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders."""
-    sale, _ = _sale(spark, root)
-    return S.basket_product_pairs(sale, min_orders)
+    t = read_feeds(spark, root, ["shop_order_lines", "shop_orders", "shop_products"])
+    return S.basket_product_pairs(
+        S.baskets(t["shop_order_lines"], t["shop_orders"], t["shop_products"]), min_orders)
 
 
 def daily_units_on_rent(spark: SparkSession, root: str) -> DataFrame:
@@ -189,5 +197,6 @@ def forecast_monthly_demand(spark: SparkSession, root: str, alpha: float = 0.3)
     """Next month's units per product by exponential smoothing of monthly sales."""
     from loam.operators import learning as L
 
-    sale, _ = _sale(spark, root)
-    return L.forecast_next_month(L.monthly_units(sale), alpha)
+    monthly = _product_sales(spark, root, F.trunc("date", "month")).select(
+        "product_id", F.col("period").alias("month"), F.col("units").cast("long").alias("units"))
+    return L.forecast_next_month(monthly, alpha)

@@ -26,3 +26,8 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     plan = _plan(reports.revenue_by_category_quarter(spark, small))
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,0)" in plan
     assert "ReadSchema: struct<order_detail_id" not in plan
+
+
+def test_year_of_a_shortfall_reaches_the_scan(spark, small):
+    plan = _plan(reports.stock_shortfall(spark, small))
+    assert "GreaterThanOrEqual(order_date,2024-01-01), LessThan(order_date,2025-01-01)" in plan

@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loam.operators import history as H
 from loam.operators import warehouse as W
-from loam.plans.refresh import WarehouseStore, refresh
+from loam.plans.ingest import ingest, read_ingested
+from loam.plans.refresh import WarehouseStore, apply_product_changes, recover_sales, refresh
 from loam.tables import FEEDS
 
 D = dt.date
@@ -87,6 +89,56 @@ def test_repeat_refresh_adds_nothing(spark):
     assert set(again.values()) == {0}
 
 
+def test_history_on_the_stored_dimension_survives_swapped_names(spark):
+    t = _feeds(spark, [(1, 1, D(2024, 5, 1), TS)], [(1, 1, 1, 2), (2, 1, 2, 3)])
+    # Made-up changes: the two products swap names, and one names no product.
+    changes = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 6, 1), "Mint seeds", 1, 1, Decimal("2.50"), 10, None),
+         (2, 2, dt.datetime(2024, 6, 1), "Basil seeds", 1, 99, Decimal("1.00"), 10, "fresh"),
+         (3, 77, dt.datetime(2024, 6, 1), "Ghost", 1, 1, Decimal("1.00"), 1, None)],
+        FEEDS["shop_product_changes"].schema)
+    wh = _wh()
+    refresh(spark, t, wh)
+    apply_product_changes(spark, t, changes, wh)
+    again = {r.table_name: r.rows_added for r in refresh(spark, t, wh).collect()}
+    assert set(again.values()) == {0}
+    rows = WarehouseStore(spark, wh).visible("dim_product").collect()
+    assert len(rows) == 4 and len({r.product_history_id for r in rows}) == 4
+    current = {r.product_id: (r.product_name, r.supplier_id) for r in rows if r.current_flag}
+    closed = {r.product_id: r.product_name for r in rows if not r.current_flag}
+    assert sorted(closed.values()) == ["Basil seeds", "Mint seeds"]
+    assert all(current[p][0] != name for p, name in closed.items())
+    assert {s for name, s in current.values() if name == "Basil seeds"} == {None}
+
+
+def test_skipped_purchases_are_recovered_once(spark):
+    orders = [(1, 1, D(2024, 5, 1), TS), (2, 1, D(2024, 5, 1), dt.datetime(2024, 2, 1))]
+    lines = [(1, 1, 1, 2), (2, 2, 1, 5)]            # same customer, product and date
+    wh = _wh()
+    refresh(spark, _feeds(spark, orders[:1], lines[:1]), wh)
+    t = _feeds(spark, orders, lines)
+    refresh(spark, t, wh)
+    assert [r.quantity for r in _facts(spark, wh).collect()] == [2]
+    got = sorted(map(tuple, recover_sales(spark, t, wh).collect()))
+    assert got == [(D(2024, 1, 1), 1, 0, Decimal("0.00")), (D(2024, 2, 1), 0, 1, Decimal("12.50"))]
+    assert sum(r.facts_recovered for r in recover_sales(spark, t, wh).collect()) == 0
+    assert sorted(r.quantity for r in _facts(spark, wh).collect()) == [2, 5]
+
+
+def test_a_failed_ingest_leaves_no_table_and_can_be_repeated(spark):
+    good = _feeds(spark, [(1, 1, D(2024, 5, 1), TS)], [(1, 1, 1, 2)])
+    bad = {**good, "shop_orders": good["shop_orders"].unionByName(good["shop_orders"])}
+    out = _wh()
+    with pytest.raises(ValueError, match="repeated key"):
+        ingest(spark, bad, out)
+    with pytest.raises(ValueError, match="no committed ingest"):
+        read_ingested(spark, out)
+    ingest(spark, good, out)
+    assert read_ingested(spark, out)["shop_orders"].count() == 1
+    with pytest.raises(ValueError, match="already holds"):
+        ingest(spark, good, out)
+
+
 def test_refresh_counts_match_the_rules(spark, small, odd):
     from same_rows import assert_same_rows
     from loam.plans import warehouse_jobs
