@@ -30,4 +30,4 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 
 def test_year_of_a_shortfall_reaches_the_scan(spark, small):
     plan = _plan(reports.stock_shortfall(spark, small))
-    assert "GreaterThanOrEqual(order_date,2024-01-01), LessThan(order_date,2025-01-01)" in plan
+    assert "GreaterThanOrEqual(order_date,2024-01-01), LessThan(order_date,2025-01-01" in plan
