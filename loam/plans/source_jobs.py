@@ -55,25 +55,22 @@ def appended_batches(spark: SparkSession, table: str) -> set[str]:
 
 
 def append_batches(df: DataFrame, table: str, batch_col: str) -> list[str]:
-    """Append the batches in ``df`` (named by ``batch_col``) that ``table`` lacks.
+    """Append the batches in ``df`` (named by ``batch_col``) that ``table`` lacks, in id order.
 
-    New batches are written in one job into their own ``batch=<id>``
-    partitions, replacing only those partitions, and are recorded in
-    ``_batches`` after the write. A batch already recorded is skipped; one
-    whose write was cut short is simply written again. Returns the ids
-    written.
+    Each batch is an append of its own: its rows go to their own
+    ``batch=<id>`` partition and only then is the batch recorded in
+    ``_batches``. A recorded batch is skipped; one whose write was cut short
+    is written again in full. Returns the ids appended. Every append reads
+    ``df`` once, so keep it partitioned by ``batch_col``.
     """
     spark = df.sparkSession
     done = appended_batches(spark, table)
-    fresh = df.filter(~F.col(batch_col).isin(sorted(done))) if done else df
-    ids = sorted(r[0] for r in fresh.select(batch_col).distinct().collect())  # one per batch
-    if not ids:
-        return []
-    (fresh.withColumnRenamed(batch_col, "batch").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-     .parquet(f"{table}/data"))
-    spark.createDataFrame([(i,) for i in ids], "id string").coalesce(1) \
-        .write.mode("append").parquet(f"{table}/_batches")
+    ids = sorted({r[0] for r in df.select(batch_col).distinct().collect()} - done)  # one per batch
+    for batch in ids:
+        (df.filter(F.col(batch_col) == batch).drop(batch_col)
+         .write.mode("overwrite").parquet(f"{table}/data/batch={batch}"))
+        spark.range(1, numPartitions=1).select(F.lit(batch).alias("id")) \
+            .write.mode("append").parquet(f"{table}/_batches")
     return ids
 
 
@@ -86,17 +83,16 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
 
 
 def append_order_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Orders appended in monthly extraction batches, in month order.
+    """Orders appended month by month of extraction, in month order; the table after all months.
 
-    The first month arrives on its own and is then sent again (it adds
-    nothing); the remaining months arrive together and land in one job.
+    The feed is split into months in one pass; ranges of order_id spread a
+    large month over several tasks and files.
     """
-    orders = read_table(spark, root, "shop_orders").withColumn(
-        "_batch", F.concat(F.lit("m"), F.date_format("extracted_at", "yyyy-MM")))
-    first = orders.select(F.min("_batch")).first()[0]
-    table = f"{out or run_dir(spark, 'order_batches')}/shop_orders"
-    opening = orders.filter(F.col("_batch") == first)
-    append_batches(opening, table, "_batch")
-    append_batches(opening, table, "_batch")
-    append_batches(orders, table, "_batch")
+    folder = out or run_dir(spark, "order_batches")
+    month = F.coalesce(F.date_format("extracted_at", "yyyy-MM"), F.lit("undated"))
+    (read_table(spark, root, "shop_orders").withColumn("month", F.concat(F.lit("m"), month))
+     .repartitionByRange("month", "order_id")
+     .write.mode("errorifexists").partitionBy("month").parquet(f"{folder}/extracted"))
+    table = f"{folder}/shop_orders"
+    append_batches(spark.read.parquet(f"{folder}/extracted"), table, "month")
     return read_appended(spark, table).select(*FEEDS["shop_orders"].names)

@@ -73,6 +73,18 @@ def test_batches_append_once(spark):
     assert append_batches(a, table, "b") == ["m1"]
     assert append_batches(a, table, "b") == []
     assert append_batches(a.unionByName(b), table, "b") == ["m2", "m3"]
+    assert append_batches(b.filter("b = 'm2'"), table, "b") == []
+    assert sorted(r.id for r in read_appended(spark, table).collect()) == [1, 2, 3, 4]
+
+
+def test_batch_cut_short_is_written_again(spark):
+    table = _fresh(spark)
+    rows = spark.createDataFrame([(1, "m1"), (2, "m2"), (3, "m2"), (4, "m3")], "id long, b string")
+    append_batches(rows.filter("b = 'm1'"), table, "b")
+    # Half of the second batch reached its folder, but the batch was never recorded.
+    rows.filter("id = 2").drop("b").write.parquet(f"{table}/data/batch=m2")
+    assert [r.id for r in read_appended(spark, table).collect()] == [1]
+    assert append_batches(rows, table, "b") == ["m2", "m3"]
     assert sorted(r.id for r in read_appended(spark, table).collect()) == [1, 2, 3, 4]
 
 
