@@ -1,38 +1,5 @@
 -- Rows read and kept per feed after cleansing rules, duplicate supplier contacts and missing parents.
-WITH c AS (
-  SELECT * FROM shop_customers
-  WHERE NOT coalesce(NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
-    AND NOT coalesce(birth_date < DATE '1945-01-01', false)
-), s AS (
-  SELECT * FROM shop_suppliers x
-  WHERE NOT coalesce(NOT regexp_full_match(contact_email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
-    AND NOT EXISTS (SELECT 1 FROM shop_suppliers y WHERE y.supplier_id < x.supplier_id
-                    AND (y.contact_phone = x.contact_phone OR y.contact_email = x.contact_email))
-), p AS (
-  SELECT * FROM shop_products
-  WHERE NOT coalesce(price <= 0, false) AND NOT coalesce(available_quantity < 0, false)
-    AND (category_id IS NULL OR category_id IN (SELECT category_id FROM shop_categories))
-    AND (supplier_id IS NULL OR supplier_id IN (SELECT supplier_id FROM s))
-), o AS (
-  SELECT * FROM shop_orders
-  WHERE NOT coalesce(order_date < DATE '2011-01-01', false)
-    AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM c))
-), r AS (
-  SELECT * FROM shop_rentals
-  WHERE NOT coalesce(rental_date < DATE '2011-01-01' OR return_date < DATE '2011-01-01', false)
-    AND coalesce(rental_date < return_date, false)
-    AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM c))
-), ol AS (
-  SELECT * FROM shop_order_lines
-  WHERE NOT coalesce(quantity <= 0, false)
-    AND (order_id IS NULL OR order_id IN (SELECT order_id FROM o))
-    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM p))
-), rl AS (
-  SELECT * FROM shop_rental_lines
-  WHERE NOT coalesce(quantity <= 0, false)
-    AND (rental_id IS NULL OR rental_id IN (SELECT rental_id FROM r))
-    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM p))
-)
+WITH {{operational_tables}}
 SELECT 'shop_customers' AS table_name, (SELECT count(*) FROM shop_customers) AS rows_read, (SELECT count(*) FROM c) AS rows_kept
 UNION ALL SELECT 'shop_suppliers', (SELECT count(*) FROM shop_suppliers), (SELECT count(*) FROM s)
 UNION ALL SELECT 'shop_categories', (SELECT count(*) FROM shop_categories), (SELECT count(*) FROM shop_categories)

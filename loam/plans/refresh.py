@@ -30,8 +30,10 @@ from loam.operators import integrity as I
 from loam.operators import warehouse as W
 from loam.operators.history import apply_changes
 from loam.operators.relational import new_rows
+from loam.session import run_dir
 from loam.sources.feeds import read_optional
-from loam.tables import WAREHOUSE, WAREHOUSE_ORDER
+from loam.sources.jdbc import snapshot_remote
+from loam.tables import FEEDS, OPERATIONAL, WAREHOUSE, WAREHOUSE_ORDER
 
 COMMIT_STEP = "_committed"
 JOURNAL = "rows long, replaces array<string>, run string, step string"
@@ -208,6 +210,26 @@ def refresh(spark: SparkSession, t: dict[str, DataFrame], warehouse: str,
                                  "table_name string, rows_added long")
 
 
+def refresh_from_database(spark: SparkSession, url: str, properties: dict,
+                          warehouse: str) -> DataFrame:
+    """Copy a database's operational tables once, then refresh the warehouse from the copy.
+
+    Column types come from the database. Returns rows added per table and, for
+    facts, the sum of their total_price (0 if none were added).
+    """
+    keys = {name: FEEDS[name].key for name in OPERATIONAL}
+    t = snapshot_remote(spark, url, keys, run_dir(spark, "database"), properties)
+    run = uuid.uuid4().hex
+    added = refresh(spark, t, warehouse, run=run)
+    amounts = [spark.read.schema(WAREHOUSE[fact].schema)
+               .parquet(f"{warehouse}/{fact}/load_run=run-{run}")
+               .agg(F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(38,2)")
+                    .alias("amount"))
+               .select(F.lit(fact).alias("table_name"), "amount")
+               for fact in ("fact_sales", "fact_rental")]
+    return added.join(reduce(DataFrame.unionByName, amounts), "table_name", "left")
+
+
 def apply_product_changes(spark: SparkSession, t: dict[str, DataFrame], changes: DataFrame,
                           warehouse: str) -> None:
     """Apply a batch of product changes to the stored dim_product as type 2 history.

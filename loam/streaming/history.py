@@ -1,20 +1,16 @@
 """Product history maintained from the change feed read as a stream.
 
-The history table is partitioned into product buckets. Each micro-batch
-appends its messages to a change log (under ``batch_id=<n>``, by bucket) and
-replaces only the buckets it touched:
-
-* messages already in the log (re-deliveries) are dropped;
-* a product whose new changes all come after its current version gets them
-  applied to that current version, so the work is proportional to the
-  touched buckets' history, not to the whole log;
-* a product with a late change (dated at or before its current version) is
-  rebuilt from the catalogue and its own changes in the log, so the change
-  lands by its own timestamp.
-
-Replaying a batch after a restart gives the same table: the log partition
-and the bucket partitions are overwritten, and the rebuild rules are the
-same.
+Each micro-batch appends its messages to a change log and then writes the whole
+history of the products they touch, both under ``batch_id=<n>``; the log is
+split into product buckets, so a batch reads the log of its own buckets only.
+A product's history is the one its latest batch wrote: nothing is ever replaced
+but the output of the batch itself, so a batch cut short anywhere loses nothing
+and its replay after a restart writes the same rows again. Histories are built
+from the catalogue and the logged changes, so a late change lands by its own
+timestamp and a message delivered again changes nothing.
+
+Superseded histories stay on disk. To drop them, write :func:`read_history`'s
+result to a new table between two runs.
 """
 
 from __future__ import annotations
@@ -26,69 +22,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loam.functions.scalar import HISTORY_START
 from loam.operators import history as H
-from loam.session import cut_lineage
 from loam.tables import FEEDS
 
+CATALOGUE = -1  # batch_id of the first versions, written before any change arrives
 
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
+def _keyed(history: DataFrame) -> DataFrame:
+    """History keys from the natural key (product_id, start_date), so products
+    built in different batches never share one."""
+    return history.withColumn("product_history_id", F.xxhash64("product_id", "start_date"))
 
-def _keyed(history: DataFrame, buckets: int) -> DataFrame:
-    """History keys from the natural key (product_id, start_date), so a bucket
-    rebuilt on its own keeps keys that do not collide with other buckets'."""
-    return (history.withColumn("product_history_id", F.xxhash64("product_id", "start_date"))
-            .withColumn("bucket", bucket_of("product_id", buckets)))
 
-
-def initial_history(products: DataFrame, path: str, buckets: int,
-                    as_of: str = HISTORY_START) -> None:
-    """Write the catalogue's first versions, bucketed, before the stream starts."""
-    (_keyed(H.enable_history(products, as_of), buckets)
-     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
+def initial_history(products: DataFrame, path: str, as_of: str = HISTORY_START) -> None:
+    """Write the catalogue's first versions, before the stream starts."""
+    (_keyed(H.enable_history(products, as_of))
+     .write.mode("errorifexists").parquet(f"{path}/batch_id={CATALOGUE}"))
 
 
 def start_product_history(changes: DataFrame, products: DataFrame, history_path: str,
                           log_path: str, checkpoint: str, buckets: int,
                           as_of: str = HISTORY_START,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the bucketed history at ``history_path`` current from a change stream.
+    """Keep the history at ``history_path`` current from a change stream.
 
     ``initial_history`` must have written the catalogue's first versions.
+    ``buckets`` splits the change log; choose it so that a micro-batch touches
+    few of them.
     """
     spark = changes.sparkSession
     log_schema = (FEEDS["shop_product_changes"].schema
                   .add("bucket", T.IntegerType()).add("batch_id", T.LongType()))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        logged = batch.dropDuplicates(["change_id"]).withColumn(
-            "bucket", bucket_of("product_id", buckets))
-        logged.write.mode("overwrite").partitionBy("bucket") \
-            .parquet(f"{log_path}/batch_id={batch_id}")
-        arrived = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
+        (batch.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int"))
+         .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{log_path}/batch_id={batch_id}"))
+        log = spark.read.schema(log_schema).parquet(log_path)
+        arrived = log.filter(F.col("batch_id") == batch_id)
         touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         if not touched:
             return  # at most ``buckets`` values above
-        log = (spark.read.schema(log_schema).parquet(log_path)
-               .filter(F.col("bucket").isin(touched)))
-        earlier = log.filter(F.col("batch_id") != batch_id)
-        fresh = (arrived.drop("bucket")
-                 .join(earlier.select("change_id"), "change_id", "left_anti"))
-        # Materialised, so the overwrite below does not read the files it replaces.
-        current_hist = cut_lineage(spark.read.parquet(history_path)
-                                   .filter(F.col("bucket").isin(touched)).drop("bucket"))
-        current = current_hist.filter("current_flag").select("product_id", "start_date")
-        late = (fresh.join(current, "product_id")
-                .filter(F.col("changed_at") <= F.col("start_date"))
-                .select("product_id").distinct())
-        applied = H.apply_changes(current_hist.join(late, "product_id", "left_anti"),
-                                  fresh.join(late, "product_id", "left_anti"))
-        rebuilt = H.build_history(
-            products.join(late, "product_id", "left_semi"),
-            log.join(late, "product_id", "left_semi").drop("bucket", "batch_id"), as_of)
-        (_keyed(applied.unionByName(rebuilt), buckets)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(history_path))
+        ids = arrived.select("product_id").distinct()
+        known = log.filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+        built = H.build_history(products.join(ids, "product_id", "left_semi"),
+                                known.join(ids, "product_id", "left_semi")
+                                .drop("bucket", "batch_id"), as_of)
+        _keyed(built).write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
 
     writer = (changes.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -97,4 +76,7 @@ def start_product_history(changes: DataFrame, products: DataFrame, history_path:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+    """Every product's versions as its latest batch wrote them."""
+    stored = spark.read.parquet(path)
+    latest = stored.groupBy("product_id").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(latest, ["product_id", "batch_id"], "left_semi").drop("batch_id")

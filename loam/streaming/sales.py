@@ -18,7 +18,14 @@ from loam.functions.scalar import money
 from loam.operators import warehouse as W
 from loam.tables import FEEDS
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB lets large join state spill to local disk. Every query here has one
+# stateful operator; saying so makes it drop late rows by the current watermark
+# instead of the one before.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str,
@@ -30,30 +37,22 @@ def read_feed_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB so large join state spills to local disk.
+def _start_with_state(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query with ``STATE_SETTINGS``, leaving the session's settings as they were.
 
-    The stream jobs below start their queries with this provider themselves;
-    this sets it for the whole session.
+    They are recorded in the query's checkpoint, so a restart keeps them.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
-
-def _start_with_rocksdb(spark: SparkSession, writer) -> StreamingQuery:
-    """Start a query whose state lives in RocksDB, leaving the session's setting as it was.
-
-    The provider is recorded in the query's checkpoint, so a restart keeps it.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def joined_sales_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def start_fact_sales(orders: DataFrame, lines: DataFrame, dims: dict[str, DataFr
               .foreachBatch(_batch_writer(sink, to_facts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start_with_rocksdb(orders.sparkSession, writer)
+    return _start_with_state(orders.sparkSession, writer)
 
 
 def read_fact_sales(spark: SparkSession, sink: str) -> DataFrame:
@@ -117,7 +116,7 @@ def start_daily_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame
               .foreachBatch(_batch_writer(sink, to_deltas))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start_with_rocksdb(orders.sparkSession, writer)
+    return _start_with_state(orders.sparkSession, writer)
 
 
 def daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
@@ -138,23 +137,32 @@ def order_amounts(lines: DataFrame, products: DataFrame) -> DataFrame:
 def start_daily_revenue_watermarked(orders: DataFrame, amounts: DataFrame, sink: str,
                                     checkpoint: str, delay: str = "7 days",
                                     available_now: bool = True) -> StreamingQuery:
-    """Daily revenue over the order stream, finalised once the watermark passes a day.
+    """Daily revenue over the order stream without orders that arrive too late.
 
-    The event time is the order date; an order dated more than ``delay``
-    before the latest order date seen arrives too late and is dropped.
-    Each day is emitted once, when it can no longer change.
+    The event time is the order date; an order dated ``delay`` or more before
+    the latest order date of earlier micro-batches is dropped, and the state
+    of such days with it. Each micro-batch writes the new totals of the days it
+    changed, so the last days are there too (see :func:`latest_daily_revenue`).
     """
     timed = orders.select("order_id", F.col("order_date").alias("date"),
                           F.col("order_date").cast("timestamp").alias("event_time"))
-    # Grouping on the event time itself (one instant per order date) lets
-    # append mode emit a day once the watermark has passed it.
+    # Grouping on the event time itself (one instant per order date) lets the
+    # watermark drop whole days.
     days = (timed.withWatermark("event_time", delay)
             .join(amounts, "order_id")
             .groupBy("event_time", "date")
             .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
                  F.sum("lines").cast("long").alias("lines"))
             .select("date", "revenue", "lines"))
-    writer = (days.writeStream.outputMode("append").format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    writer = (days.writeStream.outputMode("update")
+              .foreachBatch(_batch_writer(sink, lambda batch: batch))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start_with_rocksdb(orders.sparkSession, writer)
+    return _start_with_state(orders.sparkSession, writer)
+
+
+def latest_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """date, revenue, lines: each day's totals as the last micro-batch that changed it left them."""
+    return (spark.read.parquet(sink).groupBy("date")
+            .agg(F.max_by("revenue", "batch_id").alias("revenue"),
+                 F.max_by("lines", "batch_id").alias("lines")))
