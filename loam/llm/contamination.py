@@ -19,33 +19,52 @@ from pyspark.sql import functions as F
 from loam.llm.texts import hashed_words, mapped, runs
 from loam.session import cut_lineage
 
-MASKS = ("11101100111", "11011010111", "11100110111", "10111101101")
-SHORT_MASK = "11111"
+# By the equal words a passage needs at least: masks of which one fits between the
+# replaced words of every such passage, wherever one in five of its words is replaced.
+MASKS = {
+    12: ("1110111", "11010010011", "1111000101"),
+    8: ("11111", "111011", "11001011"),
+    4: ("1111", "10111", "11011", "11101"),
+}
+LONGEST_MASK = max(len(mask) for masks in MASKS.values() for mask in masks)
+LEAST_ITEM = 5
 FILTER_BITS = 1 << 24
 MISMATCH_COST = 3
 
 
+def needed_words(item_words: int, min_words: int) -> int:
+    """Equal words that tell a passage of an item of ``item_words`` words."""
+    return min(min_words, -(-item_words * 4 // 5))
+
+
+def masks_for(needed: int) -> tuple[str, ...]:
+    """The masks that find every passage of ``needed`` equal words."""
+    return next((masks for least, masks in MASKS.items() if needed >= least), MASKS[4])
+
+
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     kind = np.uint64(int(mask, 2) << 40)
     return runs(words, tuple(k for k, c in enumerate(mask) if c == "1")) ^ kind \
         if len(words) >= len(mask) else words[:0]
 
 
-def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, _, _, at = hashed_words(batch["text"])
-        rows = []
-        for item, a, b in zip(batch["item_id"].to_pylist(), at[:-1], at[1:]):
-            own = words[a:b]
-            masks = MASKS if len(own) >= len(MASKS[0]) else (SHORT_MASK,)
-            rows.append((item, own.tobytes(),
-                         np.concatenate([_seed_hashes(own, m) for m in masks]).view(np.int64),
-                         np.concatenate([np.arange(max(0, len(own) - len(m) + 1)) for m in masks])))
-        items, full, seeds, places = zip(*rows) if rows else ([],) * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(items, pa.int64()), pa.array(full, pa.binary()),
-             pa.array(seeds, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
-            ["item_id", "item_words", "seeds", "places"])
+def _item_rows(min_words: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _, _, at = hashed_words(batch["text"])
+            rows = []
+            for item, a, b in zip(batch["item_id"].to_pylist(), at[:-1], at[1:]):
+                own = words[a:b]
+                masks = masks_for(needed_words(len(own), min_words))
+                seeds = [_seed_hashes(own if len(own) >= LEAST_ITEM else own[:0], m) for m in masks]
+                rows.append((item, own.tobytes(), np.concatenate(seeds).view(np.int64),
+                             np.concatenate([np.arange(len(s)) for s in seeds])))
+            items, full, seeds, places = zip(*rows) if rows else ([],) * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(items, pa.int64()), pa.array(full, pa.binary()),
+                 pa.array(seeds, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
+                ["item_id", "item_words", "seeds", "places"])
+    return cut
 
 
 def _probes(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +85,7 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
 
-def _hits(bitmap: np.ndarray, margin: int):
+def _hits(bitmap: np.ndarray, margin: int, masks: list[str]):
     """Documents with words that may belong to an item: the places, and the words around them."""
     packed_bits = np.packbits(bitmap)
 
@@ -75,7 +94,7 @@ def _hits(bitmap: np.ndarray, margin: int):
         for batch in batches:
             words, _, _, at = hashed_words(batch["text"])
             seeds, places = [], []
-            for mask in (*MASKS, SHORT_MASK):
+            for mask in masks:
                 own = _seed_hashes(words, mask)
                 one, two = _probes(own)
                 place = np.flatnonzero(known[one] & known[two])
@@ -103,11 +122,15 @@ def _hits(bitmap: np.ndarray, margin: int):
     return scan
 
 
-def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+def overlap(document: np.ndarray, item: np.ndarray, shift: int,
+            needed: int) -> tuple[int, int, int]:
     """Best stretch of ``item`` laid over ``document`` from word ``shift`` on.
 
-    Equal words count 1 and others ``-MISMATCH_COST``. Returns the equal words
-    of the best stretch, its first word and its end in the document.
+    Equal words count 1 and others ``-MISMATCH_COST``, which keeps chance
+    matches beside a passage out of it. Where that leaves fewer than ``needed``
+    equal words, it is the stretch with the most equal words of those in which
+    four fifths are equal. Returns the equal words of the stretch, its first
+    word and its end in the document.
     """
     a, b = max(0, shift), min(len(document), shift + len(item))
     equal = document[a:b] == item[a - shift:b - shift]
@@ -117,9 +140,22 @@ def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
     low = np.minimum.accumulate(total)
     end = int((total - low).argmax())
     start = int(total[:end + 1].argmin())
+    if equal[start:end].sum() < needed:
+        start, end = _widest(equal)
     return int(equal[start:end].sum()), a + start, a + end
 
 
+def _widest(equal: np.ndarray) -> tuple[int, int]:
+    """The stretch with the most equal words of those in which four fifths are equal."""
+    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])
+    count = np.concatenate([[0], np.cumsum(equal)])
+    # For each end the first start from which the total does not fall.
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    end = int((count - count[starts]).argmax())
+    start = int(starts[end])
+    return start + int(equal[start:end].argmax()), end
+
+
 def _verified(min_words: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +163,9 @@ def _verified(min_words: int):
             for r in batch.to_pylist():
                 item = np.frombuffer(r["item_words"], np.uint64)
                 near = np.frombuffer(r["words"], np.uint64)
-                same, start, end = overlap(near, item, r["shift"] - r["first"])
-                if same >= min(min_words, -(-len(item) * 4 // 5)):
+                needed = needed_words(len(item), min_words)
+                same, start, end = overlap(near, item, r["shift"] - r["first"], needed)
+                if same >= needed:
                     rows.append((r["doc_id"], r["text_hash"], r["item_id"], start + r["first"],
                                  end + r["first"], same, same / len(item)))
             columns = list(zip(*rows)) or [[]] * 7
@@ -147,23 +184,28 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     equal words, about one in five of its words replaced at most; of a shorter
     item, four fifths of its words. Columns: doc_id, text_hash (tells rows
     apart that repeat a doc_id), item_id, first_word, end_word, equal_words
-    and item_share, the part of the item found. Words are split at white
+    and item_share, the part of the item found. No such stretch is missed,
+    whichever of its words are replaced. Words are split at white
     space and compared in lower case. Items under five words are too short to tell and
     are not looked for. Null and empty texts have no overlap; rows that repeat
     are reported once.
     """
     items = cut_lineage(mapped(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"),
-                         F.lower(F.col("text").cast("string")).alias("text")), _item_rows,
+                         F.lower(F.col("text").cast("string")).alias("text")), _item_rows(min_words),
         "item_id long, item_words binary, seeds array<long>, places array<long>"))
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "item_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
-    longest = items.agg(F.max(F.octet_length("item_words"))).first()[0] or 0
+    size = F.octet_length("item_words") / 8
+    sizes = items.filter(F.size("seeds") > 0).agg(F.min(size), F.max(size)).first()
+    shortest, longest = (int(n or 0) for n in sizes)
+    least, most = (needed_words(n, min_words) for n in (shortest, longest))
+    masks = sorted({m for n in range(least, most + 1) for m in masks_for(n)})
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.lower(F.col("text").cast("string")).alias("text"),
                        F.xxhash64("text").alias("text_hash"))
     hits = cut_lineage(mapped(
-        read, _hits(seed_filter(seeds), longest // 8 + len(MASKS[0])),
+        read, _hits(seed_filter(seeds), longest + LONGEST_MASK, masks),
         "doc_id long, text_hash long, seeds array<long>, places array<long>, first long, "
         "words binary").withColumn("row", F.xxhash64("doc_id", "text_hash"))
         .dropDuplicates(["row", "doc_id", "text_hash"]))

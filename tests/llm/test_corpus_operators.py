@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loam.llm.contamination import benchmark_overlaps
+from loam.llm.contamination import benchmark_overlaps, masks_for
 from loam.llm.exact_duplicates import exact_duplicates, without_copies
 from loam.llm.language import fit_languages, predicted_languages
 from loam.llm.licenses import licenses
@@ -119,6 +119,32 @@ def test_benchmark_passages_with_replaced_words(spark):
         {(1, 1, 40, 28), (3, 2, 2, 6)}
 
 
+def test_benchmark_items_with_any_fifth_of_their_words_replaced(spark):
+    items = [(n, " ".join(words(n))) for n in (5, 7, 9, 10, 12, 14, 15, 18, 20, 25)]
+    texts = [(100 * n + k, " ".join(words(6) + changed(t.split(), n // 5) + words(6)), "", "", "")
+             for n, t in items for k in range(30)]
+    item = items[6][1].split()
+    item[2] = item[12] = "changed"
+    texts.append((1, " ".join(item), "", "", ""))
+    found = benchmark_overlaps(spark.createDataFrame(texts, SCHEMA),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == \
+        {(i, i // 100) for i, *_ in texts if i > 1} | {(1, 15)}
+    assert [(r.first_word, r.end_word, r.equal_words) for r in found if r.doc_id == 1] == [(0, 15, 13)]
+
+
+@pytest.mark.parametrize("needed, stretches", [
+    (4, [(4, 0), (5, 1)]), (8, [(8, 0), (9, 1), (10, 2), (15, 3)]),
+    (12, [(12, 0), (13, 1), (14, 2), (15, 3), (20, 4), (25, 5)])])
+def test_some_mask_fits_between_any_replaced_words(needed, stretches):
+    # Longer stretches hold one of these, as their replaced words are one in five at most.
+    for n, replaced in stretches:
+        places = [sum(1 << k + i for i, c in enumerate(mask) if c == "1")
+                  for mask in masks_for(needed) for k in range(n - len(mask) + 1)]
+        for gone in itertools.combinations(range(n), replaced):
+            assert not all(place & sum(1 << i for i in gone) for place in places)
+
+
 def test_packing_is_a_round_trip(docs, rows, tokenizer):
     tool = Tokenizer.from_str(tokenizer)
     ids = {i: tool.encode(t or "", add_special_tokens=False).ids + [0] for i, t, *_ in rows if i}
