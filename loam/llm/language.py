@@ -131,51 +131,65 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
     return net
 
 
-def training_windows(docs: DataFrame, usable: Column, languages: list[str], documents: int,
-                     windows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``windows`` evenly spread windows of each of about ``documents`` labelled texts.
-
-    Which texts is decided by a hash of the text, so every usable row has the
-    same chance and a repeated run takes the same ones.
+def training_windows(docs: DataFrame, usable: Column, texts: int,
+                     windows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Up to ``windows`` evenly spread windows of each of up to ``texts`` distinct texts a language.
+
+    Of each language those texts come that are first by a hash, so copies count
+    once, every text has the same chance and a repeated run takes the same
+    ones. Returns the windows, their language's number, their text's hash and
+    the languages. At most about twice ``texts`` a language reach the driver.
     """
-    labelled = docs.filter(usable).filter(F.col("lang").isin(languages)
-                                          & F.col("text").rlike(r"\p{L}"))
-    share = documents / max(1, docs.filter(usable).select("lang").filter("lang IS NOT NULL").count())
-    chosen = labelled if share >= 1 else labelled.filter(
-        F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    labelled = docs.filter(usable).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")) \
+        .select("lang", "text", F.xxhash64("text", F.lit(3)).alias("hash"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
+    if not counts:
+        none = np.zeros(0, np.int64)
+        return np.zeros((0, WINDOW), np.uint8), none, none, []
+    # Twice the share that is needed on average, so that a language hardly ever falls short.
+    limits = [F.lit(v) for r in counts
+              for v in (r["lang"], int(min(1.0, 2 * texts / max(1, r["n"])) * (1 << 30)))]
+    chosen = labelled.filter(F.pmod("hash", F.lit(1 << 30)) < F.create_map(*limits)[F.col("lang")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             data, at = text_buffer(batch["text"])
             start, end, counts = window_starts(at)
-            last = np.cumsum(counts)
-            rows = [(lang, window_bytes(data, start[i:i + 1], end[i:i + 1]).tobytes())
-                    for lang, a, b in zip(batch["lang"].to_pylist(), last - counts, last)
-                    for i in np.unique(np.linspace(a, b - 1, windows).astype(int))]
-            langs, data = zip(*rows) if rows else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()),
-                                              pa.array(data, pa.binary())], ["lang", "window"])
+            last, rows = np.cumsum(counts), []
+            for lang, text, a, b in zip(batch["lang"].to_pylist(), batch["hash"].to_pylist(),
+                                        last - counts, last):
+                if (lang, text) not in seen:
+                    seen.add((lang, text))
+                    some = np.unique(np.linspace(a, b - 1, windows).astype(int))
+                    rows.append((lang, text, window_bytes(data, start[some], end[some]).tobytes()))
+            langs, hashes, data = zip(*rows) if rows else ([],) * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(hashes, pa.int64()),
+                 pa.array(data, pa.binary())], ["lang", "hash", "windows"])
 
-    cuts = mapped(chosen.select("text", "lang"), cut, "lang string, window binary")
-    rows = cuts.toPandas().sort_values(["lang", "window"], ignore_index=True)
-    x = np.frombuffer(b"".join(rows["window"]), np.uint8).reshape(-1, WINDOW)
-    return x, np.array([languages.index(v) for v in rows["lang"]], np.int64)
+    rows = mapped(chosen, cut, "lang string, hash long, windows binary").dropDuplicates(
+        ["lang", "hash"]).toPandas()
+    rows["order"] = rows["hash"] % (1 << 30)
+    rows = rows.sort_values(["lang", "order", "hash"]).groupby("lang").head(texts)
+    languages = sorted(rows["lang"].unique())
+    sizes = rows["windows"].str.len().to_numpy(np.int64) // WINDOW
+    x = np.frombuffer(b"".join(rows["windows"]), np.uint8).reshape(-1, WINDOW)
+    return (x, np.repeat(np.searchsorted(languages, rows["lang"].to_numpy(str)), sizes),
+            np.repeat(rows["hash"].to_numpy(np.int64), sizes), languages)
 
 
-def fit_languages(docs: DataFrame, usable: Column, documents: int = 3000,
+def fit_languages(docs: DataFrame, usable: Column, texts: int = 750,
                   windows: int = 6) -> ByteNetwork | None:
     """Train on the rows of ``docs`` (text, lang) where ``usable`` holds and lang is not null.
 
-    The network is fitted on ``documents`` texts (about; 3,000 unless given)
-    with up to ``windows`` windows each. None if no row is usable.
+    The network is fitted on up to ``texts`` distinct texts of each language
+    (750 unless given) with up to ``windows`` windows each, however rare the
+    language is among the rows. None if no row is usable.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
-    known = docs.filter(usable & F.col("lang").isNotNull()).groupBy("lang").count()
-    languages = sorted(r["lang"] for r in known.collect())  # one row per language
-    if not languages:
-        return None
-    x, y = training_windows(docs, usable, languages, documents, windows)
-    return train(x, y, languages) if len(x) else None
+    docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"), "doc_id")
+    x, y, _, languages = training_windows(docs, usable, texts, windows)
+    return train(x, y, languages) if languages else None
 
 
 def predicted_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:

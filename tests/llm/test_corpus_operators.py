@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from loam.llm.contamination import benchmark_overlaps, masks_for
 from loam.llm.exact_duplicates import exact_duplicates, without_copies
-from loam.llm.language import fit_languages, predicted_languages
+from loam.llm.language import fit_languages, predicted_languages, training_windows
 from loam.llm.licenses import licenses
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.packing import byte_letters, packed_sequences, sequence_plan
@@ -222,3 +222,19 @@ def test_language_and_quality_on_held_out_texts(spark):
     labels = docs.select("doc_id", (F.col("lang") == "aa").cast("int").alias("quality"))
     scores = {r.doc_id: r.score for r in quality_scores(docs, fit_quality(docs, labels, learned)).collect()}
     assert np.mean([(scores[k] >= 0.5) == (lang == "aa") for k, _, lang, *_ in texts[80:120]]) > 0.95
+
+
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    sounds = {"aa": "aeiou", "zz": "zkxqw"}  # two made-up languages
+    def text(lang):
+        return " ".join("".join(RNG.choice(list(sounds[lang] + "rst"), 6)) for _ in range(20))
+    often, rare = [text("aa") for _ in range(3000)], [text("zz") for _ in range(60)]
+    made = [*((t, "aa") for t in [*often, *often[:1] * 2000]), *((t, "zz") for t in rare)]
+    docs = spark.createDataFrame([(k, t, lang, "", "") for k, (t, lang) in enumerate(made)], SCHEMA)
+    _, labels, hashes, languages = training_windows(docs, F.lit(True), 50, 6)
+    assert languages == ["aa", "zz"]
+    assert [len(set(hashes[labels == k])) for k in range(2)] == [50, 50]
+    assert len(hashes) == 100
+    new = spark.createDataFrame([(k, text("zz"), "", "", "") for k in range(50)], SCHEMA)
+    found = predicted_languages(new, fit_languages(docs, F.lit(True), texts=50)).collect()
+    assert np.mean([r.lang_pred == "zz" for r in found]) > 0.95
