@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from loam.llm.contamination import benchmark_overlaps
 from loam.llm.exact_duplicates import without_copies
-from loam.llm.language import UNDETERMINED, fit_languages, predicted_languages
+from loam.llm.language import fit_languages, unlike_languages
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.packing import packed_sequences
 from loam.llm.texts import without_rows
 from loam.session import run_dir
 
-# Below this probability no language stands out from the others.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those that resemble no language of the labelled rows.
@@ -30,11 +27,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Where no row is labelled, every text with a letter stays.
     """
     network = fit_languages(docs, F.lit(True))
-    least = LEAST_LANGUAGE_SCORE if network else 0.0
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    known = predicted_languages(docs, network)
-    low = known.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") < least))
-    return without_rows(docs.filter(letters), low)
+    lettered = docs.filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return without_rows(lettered, unlike_languages(lettered, network)) if network else lettered
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,13 +20,90 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.texts import mapped, text_buffer
+from loam.llm.texts import BLOCK, mapped, text_buffer
 
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 WINDOW = 256
 OVERLAP = max(WIDTHS) - 1
 UNDETERMINED = "und"
+RUN_SLOTS = 1 << 24
+ODD_RUNS = 3
+LIKELIEST = 3
+LETTERS = np.where(np.arange(256) >= 128, np.arange(256), 0).astype(np.uint8)
+LETTERS[97:123] = LETTERS[65:91] = np.arange(97, 123)
+
+
+@dataclass
+class LetterRuns:
+    """Runs of three letters seen in each language, and the least share a text of it has of them."""
+
+    seen: np.ndarray
+    least: np.ndarray
+
+    def resembles(self, data: np.ndarray, at: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """Whether each text has the runs of one of its ``languages`` (a row of numbers a text).
+
+        One odd letter, which spoils three runs, is let pass in a text of any length.
+        """
+        known, total = known_runs(np.unpackbits(self.seen).view(bool), data, at, languages)
+        return (known + ODD_RUNS >= self.least[languages] * total[:, None]).any(axis=1)
+
+
+def letter_runs(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every letter with its neighbours as one number, and its text's number, block by block.
+
+    Letters are a-z in either case and all bytes beyond ASCII; others count as blanks.
+    """
+    fresh = np.zeros(len(data) + 1, bool)
+    fresh[at] = True
+    for a in range(0, len(data), BLOCK):
+        b = min(len(data), a + BLOCK)
+        near = LETTERS[data[max(0, a - 1):b + 1]].astype(np.int64)
+        near = np.concatenate([[0] * (a == 0), near, [0] * (b == len(data))]).astype(np.int64)
+        place = np.flatnonzero(near[1:-1])
+        before = np.where(fresh[a + place], 0, near[place])
+        after = np.where(fresh[a + place + 1], 0, near[place + 2])
+        yield before << 16 | near[place + 1] << 8 | after, np.searchsorted(at, a + place, "right") - 1
+
+
+def run_slots(runs: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Where a language's runs are marked; all languages share one table of fixed size."""
+    return runs * (languages * 0x9E3778 + 1) & (RUN_SLOTS - 1)
+
+
+def known_runs(seen: np.ndarray, data: np.ndarray, at: np.ndarray,
+               languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's runs that are marked for each of its languages, and all its runs."""
+    n = len(at) - 1
+    known, total = np.zeros(languages.shape), np.zeros(n)
+    for runs, owner in letter_runs(data, at):
+        total += np.bincount(owner, minlength=n)
+        for k, column in enumerate(languages.T):
+            known[:, k] += np.bincount(owner, seen[run_slots(runs, column[owner])], n)
+    return known, total
+
+
+def fit_letter_runs(windows: np.ndarray, labels: np.ndarray, texts: np.ndarray,
+                    languages: int) -> LetterRuns:
+    """Mark the runs of the labelled windows; a fifth of the texts tells what share others have.
+
+    The least share is two thirds of what all but one in twenty of the texts
+    left out have, or half where no text of a language was left out.
+    """
+    def marked(some: np.ndarray) -> np.ndarray:
+        seen = np.zeros(RUN_SLOTS, bool)
+        for runs, owner in letter_runs(windows[some].reshape(-1), np.arange(some.sum() + 1) * WINDOW):
+            seen[run_slots(runs, labels[some][owner])] = True
+        return seen
+
+    out = texts // (1 << 30) % 5 == 0
+    known, total = known_runs(marked(~out), windows[out].reshape(-1),
+                              np.arange(out.sum() + 1) * WINDOW, labels[out][:, None])
+    shares, least = known[:, 0] / np.maximum(total, 1), np.full(languages, 0.5)
+    for k in np.unique(labels[out]):
+        least[k] = np.quantile(shares[(labels[out] == k)], 0.05) * 2 / 3
+    return LetterRuns(np.packbits(marked(np.ones(len(texts), bool))), least)
 
 
 @dataclass
@@ -38,6 +115,7 @@ class ByteNetwork:
     biases: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    letters: LetterRuns | None = None
 
     def responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's largest response in each window, and where it is."""
@@ -188,8 +266,12 @@ def fit_languages(docs: DataFrame, usable: Column, texts: int = 750,
     language is among the rows. None if no row is usable.
     """
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"), "doc_id")
-    x, y, _, languages = training_windows(docs, usable, texts, windows)
-    return train(x, y, languages) if languages else None
+    x, y, hashes, languages = training_windows(docs, usable, texts, windows)
+    if not languages:
+        return None
+    network = train(x, y, languages)
+    network.letters = fit_letter_runs(x, y, hashes, len(languages))
+    return network
 
 
 def predicted_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
@@ -222,6 +304,27 @@ def predicted_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFra
     return mapped(read, predict, "doc_id long, text_hash long, lang_pred string, score double")
 
 
+def unlike_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) whose text resembles no language of the network.
+
+    The network always prefers some language, also for a text in none of them,
+    so the text must also have the runs of letters of one of the likeliest.
+    Texts without letters are not judged. Columns: doc_id and text_hash.
+    """
+    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"),
+                       F.xxhash64("text").alias("text_hash"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = text_buffer(batch["text"])
+            if len(data):
+                likeliest = np.argsort(-_summed(network, data, at), axis=1)[:, :LIKELIEST]
+                unlike = ~network.letters.resembles(data, at, likeliest)
+                yield batch.select(["doc_id", "text_hash"]).filter(pa.array(unlike))
+
+    return mapped(read, judge, "doc_id long, text_hash long")
+
+
 def _summed(network: ByteNetwork, data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Mean log-probabilities over each text's windows, a few windows at a time."""
     start, end, counts = window_starts(at)

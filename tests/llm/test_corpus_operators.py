@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from corpus_pipeline import in_known_language
 from tokenizers import Tokenizer
 
 from loam.llm.contamination import benchmark_overlaps, masks_for
@@ -238,3 +239,19 @@ def test_rare_languages_are_learned_and_copies_count_once(spark):
     new = spark.createDataFrame([(k, text("zz"), "", "", "") for k in range(50)], SCHEMA)
     found = predicted_languages(new, fit_languages(docs, F.lit(True), texts=50)).collect()
     assert np.mean([r.lang_pred == "zz" for r in found]) > 0.95
+
+
+@pytest.mark.parametrize("labelled", [["en"], ["de", "en", "es", "fr"]])
+def test_texts_in_unlabelled_languages_go(spark, small, labelled):
+    docs = spark.read.parquet(f"{small}/documents.parquet").filter(F.col("lang").isin(labelled))
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan",
+               "人人生而自由，在尊严和权利上一律平等", "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι"]
+    clean = ["The end.", "in", "This is then the other one", "WHERE?", "on 12 34 56 78 90"]
+    made = spark.createDataFrame([(-1 - k, t) for k, t in enumerate([*foreign, *clean])],
+                                 "doc_id long, text string")
+    kept = in_known_language(spark, docs.unionByName(made, allowMissingColumns=True), "")
+    assert {r.text for r in kept.filter("doc_id < 0").collect()} == set(clean)
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.filter("doc_id >= 0").count() == lettered
