@@ -34,6 +34,10 @@ NOTICES = {
     "all rights reserved": "reserved",
 }
 LEAST_SHARE = 0.85
+# In a notice of this many word pairs two words may differ, each of which breaks two pairs.
+# Shorter ones differ from each other by a single word.
+LONG_PAIRS = 10
+BROKEN_PAIRS = 4
 NEIGHBOURS = 2
 
 
@@ -78,12 +82,14 @@ def license_places(docs: DataFrame) -> DataFrame:
     # Diagonals follow each other; one further away than a few words begins another place.
     line = Window.partitionBy("row", "text_hash", "wording").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(line) > NEIGHBOURS
+    least = F.when(F.col("pairs") >= LONG_PAIRS, F.col("pairs") - BROKEN_PAIRS).otherwise(
+        F.col("pairs") * LEAST_SHARE)
     merged = (diagonals.filter("NOT exact")
               .withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("nth", F.sum("new").over(line)).groupBy(*where, "nth")
               .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
-              .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
-              .filter(F.col("share") >= LEAST_SHARE))
+              .filter(F.col("votes") >= least)
+              .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))))
     return exact.union(merged.select("row", "text_hash", "label", "exact",
                                      F.col("first").cast("long"), "share"))
 

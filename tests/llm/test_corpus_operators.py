@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from loam.llm.contamination import benchmark_overlaps, masks_for
 from loam.llm.exact_duplicates import exact_duplicates, without_copies
 from loam.llm.language import fit_languages, predicted_languages, training_windows
-from loam.llm.licenses import licenses
+from loam.llm.licenses import NOTICES, licenses
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.packing import byte_letters, packed_sequences, sequence_plan
 from loam.llm.quality import fit_quality, quality_scores
@@ -211,6 +211,21 @@ def test_license_phrases_and_notices(spark):
         [(0, None, ""), (0, None, ""), (0, None, "bsd"), (0, None, "")]
 
 
+def test_long_notices_with_changed_words(spark):
+    made = []
+    for notice, label in NOTICES.items():
+        own = notice.split()
+        if len(own) > 10:
+            made += [(own[:4] + ["other"] + own[5:], label), (own[:4] + own[5:], label),
+                     (own[:4] + ["other"] + own[4:], label),
+                     (own[:3] + ["other"] + own[4:7] + ["other"] + own[8:], label)]
+    made += [("permission to use copy modify and distribute this software for any purpose".split(), "isc"),
+             ("licensed under cc by sa 4 0".split(), "cc-by-sa"), ("all rights sold".split(), "")]
+    docs = spark.createDataFrame([(k, " ".join(t), "", "", "") for k, (t, _) in enumerate(made)], SCHEMA)
+    found = {r.doc_id: r.labels for r in licenses(docs).collect()}
+    assert [found[k] for k in range(len(made))] == [label for _, label in made]
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     sounds = {"aa": "aeiou", "zz": "zkxqw"}  # two made-up languages
     texts = [(k, " ".join("".join(RNG.choice(list(sounds[lang] + "rst"), 6)) for _ in range(30)),
