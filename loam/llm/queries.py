@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loam.llm.centroids import centroid_clusters
 from loam.llm.contamination import benchmark_overlaps
 from loam.llm.exact_duplicates import exact_duplicates
 from loam.llm.language import fit_languages, predicted_languages
@@ -15,6 +16,8 @@ from loam.llm.licenses import licenses
 from loam.llm.near_duplicates import near_duplicates
 from loam.llm.packing import packed_sequences
 from loam.llm.quality import fit_quality, quality_scores
+from loam.llm.quality_rules import fit_rules, quality_rules
+from loam.llm.ranked_search import ranked_search
 from loam.llm.repeated_passages import repeated_passages
 from loam.llm.secrets import secret_spans
 from loam.llm.token_counts import token_counts
@@ -90,3 +93,20 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and longest-match word pieces of every document."""
     return token_counts(_documents(spark, sf_dir), _tokenizer())
+
+
+def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document passes the quality rules, learned from all labelled ones."""
+    docs = _documents(spark, sf_dir)
+    return quality_rules(docs, fit_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_search(_documents(spark, sf_dir),
+                         spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, among 40."""
+    return centroid_clusters(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))

@@ -27,6 +27,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
@@ -111,17 +112,19 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(column: pa.Array, letters: np.ndarray = LOWER, gaps: np.ndarray = SPACE
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word, its first and end byte in the batch, and where each text's words start.
 
     Words are runs without ASCII white space; A-Z count as a-z, other letters
-    as they are. The last array has one entry more than there are texts.
+    as they are. ``letters`` says what each byte counts as, and ``gaps`` which
+    bytes part words. The last array has one entry more than there are texts.
     """
     data, at = text_buffer(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, np.zeros(len(at), np.int64)
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[at] = True
     first = inside.copy()
@@ -134,7 +137,7 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     while a < len(starts):
         b = max(a + 1, int(np.searchsorted(starts, starts[a] + BLOCK)))
         lo, hi = starts[a], ends[b - 1]
-        hashes[a:b] = span_hashes(_BYTE_VALUE[LOWER[data[lo:hi]]], starts[a:b] - lo, ends[a:b] - lo)
+        hashes[a:b] = span_hashes(_BYTE_VALUE[letters[data[lo:hi]]], starts[a:b] - lo, ends[a:b] - lo)
         a = b
     return hashes, starts, ends, np.searchsorted(starts, at)
 
