@@ -34,14 +34,10 @@ def with_positions(df: DataFrame, order_by, name: str = "position", after: int |
     """
     order = _order_exprs(order_by)
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _numbered(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name, after)
-
-
-def _numbered(df: DataFrame, name: str, after: int | Column) -> DataFrame:
-    """Number rows in the partitions and the order they are in, without moving them."""
     part = F.spark_partition_id()
     bucketed = cut_lineage(
-        df.withColumn("_bucket", part)
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_bucket", part)
         .withColumn("_ordinal", F.monotonically_increasing_id()
                     - F.shiftleft(part.cast("long"), 33)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
@@ -65,12 +61,16 @@ def assign_keys(df: DataFrame, name: str, order_by, after: int | Column = 0) ->
 
 
 def assign_any_keys(df: DataFrame, name: str, after: int | Column = 0) -> DataFrame:
-    """Dense surrogate keys from ``after + 1`` in no particular order, placed first.
+    """Unique surrogate keys above ``after``, with gaps and in no order, placed first.
 
-    Rows stay in the partitions they are in, so large tables are numbered
-    without a shuffle or a sort.
+    A key holds the number of its row's partition in the upper bits and the
+    row's place in it below, so rows are numbered as they pass, without a
+    shuffle, a sort or a copy. Computed anew, a row may get another key: write
+    the result once and read it from there.
     """
-    return _numbered(df, name, after).select(name, *df.columns)
+    after_col = after if isinstance(after, Column) else F.lit(after)
+    return df.select((after_col + F.monotonically_increasing_id() + 1).cast("long").alias(name),
+                     *df.columns)
 
 
 def max_key(df: DataFrame | None, key: str) -> Column:

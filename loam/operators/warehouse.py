@@ -9,7 +9,7 @@ suppliers, name for categories and products, the date for dates, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loam.functions.scalar import HISTORY_START, OPEN_END, date_parts, instant, money, \
@@ -33,16 +33,18 @@ def _first_per(df: DataFrame, key: str, order: str, cols) -> DataFrame:
     return df.groupBy(key).agg(pick.alias("_r")).select(key, "_r.*")
 
 
-def load_dim_customer(customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def load_dim_customer(customers: DataFrame, existing: DataFrame | None = None,
+                      after: Column | None = None) -> DataFrame:
     """Customers with an unseen email, one per email from its smallest customer_id.
 
     Customers without a birth date cannot enter (the dimension requires it).
+    Keys follow ``after``, the largest existing one unless given.
     """
     eligible = customers.filter(F.col("birth_date").isNotNull())
     first = _first_per(eligible, "email", "customer_id", CUSTOMER_COLS)
     fresh = new_rows(first, existing, ["email"])
     keyed = assign_keys(fresh, "customer_key", ["customer_id"],
-                        after=max_key(existing, "customer_key"))
+                        after=max_key(existing, "customer_key") if after is None else after)
     return keyed.select("customer_key", *CUSTOMER_COLS)
 
 

@@ -1,138 +1,50 @@
-"""Warehouse refresh: dimensions, then facts, appended run by run.
-
-Layout of a warehouse folder::
-
-    <warehouse>/<table>/load_run=<run id>/part-*.parquet   rows a run appended
-    <warehouse>/_journal/run=<run id>/step=<table>/        one row: rows added
-    <warehouse>/_journal/run=<run id>/step=_committed/     the run's commit marker
-
-A reader sees the rows of committed runs. A running refresh additionally sees
-the steps it has finished itself, so facts can use the dimension keys it just
-added. Each step checks its rows, writes its table's partition for the run
-(an overwrite, so a step cut short by a failure is simply written again) and
-only then records the step in the journal. Restarting a run with the same
-id skips recorded steps; a run that never commits stays invisible. A step may
-also replace its table (product history closes stored versions): its journal
-row names the runs whose rows it stands for, and readers leave those out.
-"""
+"""Warehouse refresh: dimensions, then facts, appended run by run to a stored warehouse."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions.scalar import HISTORY_START
-from loam.operators import integrity as I
 from loam.operators import warehouse as W
 from loam.operators.history import apply_changes
+from loam.operators.keys import max_key
 from loam.operators.relational import new_rows
+from loam.plans.store import COMMIT_STEP, WarehouseStore, name_hash, new_run
 from loam.session import run_dir
-from loam.sources.feeds import read_optional
 from loam.sources.jdbc import snapshot_remote
 from loam.tables import FEEDS, OPERATIONAL, WAREHOUSE, WAREHOUSE_ORDER
 
-COMMIT_STEP = "_committed"
-JOURNAL = "rows long, replaces array<string>, run string, step string"
-
-
-@dataclass
-class WarehouseStore:
-    spark: SparkSession
-    root: str
-    _rows: list | None = None
-
-    def journal_rows(self) -> list[tuple[str, str, int, list[str]]]:
-        """(run, step, rows, replaced runs) of every recorded step; one row per step, so small.
-
-        Read once per store; steps this store records are added as it goes.
-        """
-        if self._rows is None:
-            j = read_optional(self.spark, f"{self.root}/_journal", JOURNAL)
-            self._rows = [] if j is None else [
-                (r["run"], r["step"], r["rows"], r["replaces"] or []) for r in j.collect()]
-        return self._rows
-
-    def committed_runs(self) -> set[str]:
-        return {run for run, step, *_ in self.journal_rows() if step == COMMIT_STEP}
-
-    def steps_done(self, run: str) -> dict[str, int]:
-        return {step: rows for r, step, rows, _ in self.journal_rows() if r == run}
-
-    def visible_runs(self, table: str, run: str | None = None) -> set[str]:
-        """Committed runs, and this run if its step is recorded, without replaced ones."""
-        runs = self.committed_runs()
-        if run is not None and table in self.steps_done(run):
-            runs.add(run)
-        replaced = {old for r, step, _, replaces in self.journal_rows()
-                    if r in runs and step == table for old in replaces}
-        return runs - replaced
-
-    def visible(self, table: str, run: str | None = None) -> DataFrame | None:
-        """The table's rows as the visible runs left them."""
-        runs = self.visible_runs(table, run)
-        if not runs:
-            return None
-        df = read_optional(self.spark, f"{self.root}/{table}")
-        if df is None:
-            return None
-        return (df.filter(F.col("load_run").cast("string").isin(sorted(runs)))
-                .select(*WAREHOUSE[table].names))
-
-    def write_step(self, table: str, run: str, rows: DataFrame, replace: bool = False) -> int:
-        """Check a step's rows, write them as the run's partition, then record the step.
-
-        The rows arrive materialised (key assignment cuts their lineage), so
-        checking them before the write does not compute them twice. With
-        ``replace`` they stand for all the table held before.
-        """
-        replaces = sorted(self.visible_runs(table, run) - {run}) if replace else []
-        rows = rows.select(*WAREHOUSE[table].names)
-        n = _check(table, rows, self, run)
-        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/load_run={run}")
-        self._record(run, table, n, replaces)
-        return n
-
-    def _record(self, run: str, step: str, rows: int, replaces: list[str] | None = None) -> None:
-        known = self.journal_rows()
-        names = F.array(*[F.lit(r) for r in replaces or []]).cast("array<string>")
-        (self.spark.range(1, numPartitions=1)
-         .select(F.lit(rows).cast("long").alias("rows"), names.alias("replaces"))
-         .write.mode("overwrite")
-         .parquet(f"{self.root}/_journal/run={run}/step={step}"))
-        known.append((run, step, rows, replaces or []))
-
-    def commit(self, run: str) -> None:
-        self._record(run, COMMIT_STEP, 0)
-
-
-def _check(table: str, written: DataFrame, store: WarehouseStore, run: str) -> int:
-    """Not-null, uniqueness and references of a step's rows, before they are written.
-
-    All checks and the row count run as one job; returns the row count.
-    """
-    spec = WAREHOUSE[table]
-    found = [written.groupBy().count().select(F.lit("rows").alias("kind"), "count"),
-             I.not_null_violations(written, table, spec.key, spec.required).groupBy().count()
-             .select(F.lit("NULL in a required column").alias("kind"), "count"),
-             *[written.filter(F.col(c).isNotNull()).groupBy(c).count().filter("count > 1")
-               .groupBy().count().select(F.lit(f"repeated {c}").alias("kind"), "count")
-               for c in (spec.key, *spec.unique)]]
-    for ref in spec.references:
-        parent = store.visible(ref.parent, run)
-        if parent is not None:
-            found.append(I.foreign_key_violations(written, table, spec.key, ref.column, parent,
-                                                  ref.parent_key).groupBy().count()
-                         .select(F.lit(f"{ref.column} names no {ref.parent} row").alias("kind"),
-                                 "count"))
-    counts = dict(reduce(DataFrame.unionByName, found).collect())
-    problems = [kind for kind, n in counts.items() if kind != "rows" and n]
-    if problems:
-        raise ValueError(f"{table}: " + "; ".join(problems))
-    return counts["rows"]
+# Steps of one group need nothing from each other, so they are loaded side by side.
+STEP_GROUPS = (("dim_customer", "dim_supplier", "dim_category", "dim_date"), ("dim_product",),
+               ("fact_sales", "fact_rental"))
+
+
+def _unsettled(rows: DataFrame, name: str, settled: DataFrame | None) -> DataFrame:
+    """Source rows whose name no earlier run has erased or merged into another."""
+    if settled is None:
+        return rows
+    return (rows.withColumn("_hash", name_hash(name))
+            .join(settled.select(F.col("name_hash").alias("_hash")), "_hash", "left_anti")
+            .drop("_hash"))
+
+
+def _customers_by_email(customers: DataFrame, store: WarehouseStore, run: str) -> DataFrame:
+    """email -> customer_key, also for emails of customers that were merged into another."""
+    known = store.visible("dim_customer", run).select("email", "customer_key")
+    settled = store.settled("dim_customer", run)
+    if settled is None:
+        return known
+    merged = (customers.select("email", name_hash("email")).distinct()
+              .join(settled.select("name_hash", F.col("key").alias("customer_key")), "name_hash")
+              .join(known.select("customer_key"), "customer_key", "left_semi")
+              .select("email", "customer_key").distinct())
+    return known.unionByName(merged)
 
 
 def _step_rows(step: str, t: dict[str, DataFrame], store: WarehouseStore, run: str,
@@ -143,11 +55,16 @@ def _step_rows(step: str, t: dict[str, DataFrame], store: WarehouseStore, run: s
         return store.visible(name, run)
 
     if step == "dim_customer":
-        return W.load_dim_customer(t["shop_customers"], existing)
+        settled = store.settled(step, run)
+        # A merged customer's names point at a key, which must not be given away again.
+        return W.load_dim_customer(
+            _unsettled(t["shop_customers"], "email", settled), existing,
+            after=F.greatest(max_key(existing, "customer_key"), max_key(settled, "key")))
     if step == "dim_supplier":
         return W.load_dim_supplier(t["shop_suppliers"], existing)
     if step == "dim_category":
-        return W.load_dim_category(t["shop_categories"], existing)
+        return W.load_dim_category(
+            _unsettled(t["shop_categories"], "category_name", store.settled(step, run)), existing)
     if step == "dim_product":
         return W.load_dim_product(t["shop_products"], t["shop_categories"], t["shop_suppliers"],
                                   dim("dim_category"), dim("dim_supplier"), existing, as_of)
@@ -158,29 +75,43 @@ def _step_rows(step: str, t: dict[str, DataFrame], store: WarehouseStore, run: s
     if step == "fact_sales":
         candidates = W.fact_lines_sales(t["shop_order_lines"], t["shop_orders"],
                                         t["shop_customers"], t["shop_products"],
-                                        dim("dim_customer"), dim("dim_product"), dim("dim_date"),
+                                        _customers_by_email(t["shop_customers"], store, run),
+                                        dim("dim_product"), dim("dim_date"),
                                         loadable)
         return W.load_fact_sales(candidates, existing, W.header_dates(
             t["shop_orders"], "order_date", dim("dim_date")))
     if step == "fact_rental":
         candidates = W.fact_lines_rental(t["shop_rental_lines"], t["shop_rentals"],
                                          t["shop_customers"], t["shop_products"],
-                                         dim("dim_customer"), dim("dim_product"), dim("dim_date"),
+                                         _customers_by_email(t["shop_customers"], store, run),
+                                         dim("dim_product"), dim("dim_date"),
                                          loadable)
         return W.load_fact_rental(candidates, existing, W.header_dates(
             t["shop_rentals"], "rental_date", dim("dim_date")))
     raise ValueError(step)
 
 
+def _write_steps(store: WarehouseStore, t: dict[str, DataFrame], run: str, steps: Iterable[str],
+                 as_of: str) -> None:
+    """Write the steps that the run has not recorded yet, those of a group side by side."""
+    left = [s for s in steps if s not in store.steps_done(run)]
+
+    def write(step: str) -> None:
+        store.write_step(step, run, _step_rows(step, t, store, run, as_of))
+
+    with ThreadPoolExecutor(max(map(len, STEP_GROUPS))) as pool:
+        for group in STEP_GROUPS:
+            list(pool.map(write, [s for s in group if s in left]))
+
+
 def append_tables(spark: SparkSession, t: dict[str, DataFrame], warehouse: str,
                   steps: list[str], as_of: str = HISTORY_START) -> dict[str, DataFrame]:
-    """Append the new rows of the tables ``steps`` names, in this order, as one committed run.
+    """Append the new rows of the tables ``steps`` names as one committed run.
 
     Returns the rows this run added to each of them, as stored.
     """
-    store, run = WarehouseStore(spark, warehouse), uuid.uuid4().hex
-    for step in steps:
-        store.write_step(step, run, _step_rows(step, t, store, run, as_of))
+    store, run = WarehouseStore(spark, warehouse), new_run()
+    _write_steps(store, t, run, steps, as_of)
     store.commit(run)
     return {step: spark.read.schema(WAREHOUSE[step].schema).parquet(
         f"{warehouse}/{step}/load_run={run}") for step in steps}
@@ -191,21 +122,20 @@ def refresh(spark: SparkSession, t: dict[str, DataFrame], warehouse: str,
             stop_after: str | None = None) -> DataFrame:
     """Load the operational tables ``t`` into the warehouse; returns rows added per table.
 
-    Pass the id of an unfinished run to resume it. ``stop_after`` ends the run
-    after that step without committing (to stage a refresh in parts).
+    Pass the id of an unfinished run to resume it. ``stop_after`` loads the
+    tables one by one and ends the run after that one without committing (to
+    stage a refresh in parts).
     """
     store = WarehouseStore(spark, warehouse)
-    # A letter prefix keeps partition discovery from reading an id as a number.
-    run = f"run-{run or uuid.uuid4().hex}"
-    done = store.steps_done(run)
-    if COMMIT_STEP not in done:
-        for step in WAREHOUSE_ORDER:
-            if step not in done:
-                done[step] = store.write_step(step, run, _step_rows(step, t, store, run, as_of))
-            if step == stop_after:
-                break
+    run = f"run-{run}" if run else new_run()
+    if COMMIT_STEP not in store.steps_done(run):
+        if stop_after:
+            for step in WAREHOUSE_ORDER[:WAREHOUSE_ORDER.index(stop_after) + 1]:
+                _write_steps(store, t, run, [step], as_of)
         else:
+            _write_steps(store, t, run, WAREHOUSE_ORDER, as_of)
             store.commit(run)
+    done = store.steps_done(run)
     return spark.createDataFrame([(s, done.get(s, 0)) for s in WAREHOUSE_ORDER],
                                  "table_name string, rows_added long")
 
@@ -237,7 +167,7 @@ def apply_product_changes(spark: SparkSession, t: dict[str, DataFrame], changes:
     Superseded versions are closed and new ones added in one committed run;
     facts keep pointing at their product, whose id its versions share.
     """
-    store, run = WarehouseStore(spark, warehouse), f"run-{uuid.uuid4().hex}"
+    store, run = WarehouseStore(spark, warehouse), new_run()
     product, category, supplier = (store.visible(name) for name in
                                    ("dim_product", "dim_category", "dim_supplier"))
     loaded = W.loadable_products(t["shop_products"], t["shop_categories"], t["shop_suppliers"],
@@ -255,7 +185,7 @@ def recover_sales(spark: SparkSession, t: dict[str, DataFrame], warehouse: str)
     customer, product and date, though it may be another purchase. Facts name
     their order line, so the lines without one are an anti-join.
     """
-    store, run = WarehouseStore(spark, warehouse), f"run-{uuid.uuid4().hex}"
+    store, run = WarehouseStore(spark, warehouse), new_run()
     facts = store.visible("fact_sales")
     lines = W.fact_lines_sales(t["shop_order_lines"], t["shop_orders"], t["shop_customers"],
                                t["shop_products"], store.visible("dim_customer"),

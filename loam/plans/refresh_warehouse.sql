@@ -1,56 +1,11 @@
 -- Rows each warehouse table gains from the cleansed feeds in an empty warehouse.
 -- Kept suppliers share no contact (ingest drops repeats), so every kept supplier
 -- enters the dimension.
-WITH c AS (
-  SELECT * FROM shop_customers
-  WHERE NOT coalesce(NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
-    AND NOT coalesce(birth_date < DATE '1945-01-01', false)
-), s AS (
-  SELECT * FROM shop_suppliers x
-  WHERE NOT coalesce(NOT regexp_full_match(contact_email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
-    AND NOT EXISTS (SELECT 1 FROM shop_suppliers y WHERE y.supplier_id < x.supplier_id
-                    AND (y.contact_phone = x.contact_phone OR y.contact_email = x.contact_email))
-), p AS (
-  SELECT * FROM shop_products
-  WHERE NOT coalesce(price <= 0, false) AND NOT coalesce(available_quantity < 0, false)
-    AND (category_id IS NULL OR category_id IN (SELECT category_id FROM shop_categories))
-    AND (supplier_id IS NULL OR supplier_id IN (SELECT supplier_id FROM s))
-), o AS (
-  SELECT * FROM shop_orders
-  WHERE NOT coalesce(order_date < DATE '2011-01-01', false)
-    AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM c))
-), r AS (
-  SELECT * FROM shop_rentals
-  WHERE NOT coalesce(rental_date < DATE '2011-01-01' OR return_date < DATE '2011-01-01', false)
-    AND coalesce(rental_date < return_date, false)
-    AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM c))
-), ol AS (
-  SELECT * FROM shop_order_lines
-  WHERE NOT coalesce(quantity <= 0, false)
-    AND (order_id IS NULL OR order_id IN (SELECT order_id FROM o))
-    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM p))
-), rl AS (
-  SELECT * FROM shop_rental_lines
-  WHERE NOT coalesce(quantity <= 0, false)
-    AND (rental_id IS NULL OR rental_id IN (SELECT rental_id FROM r))
-    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM p))
-)
-, dc AS (SELECT DISTINCT email FROM c WHERE birth_date IS NOT NULL)
-, dp AS (
-  SELECT DISTINCT p.product_name FROM p
-  JOIN shop_categories k ON k.category_id = p.category_id
-  JOIN s ON s.supplier_id = p.supplier_id
-  WHERE p.available_quantity IS NOT NULL)
+{{loaded_facts}}
 SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dc) AS rows_added
 UNION ALL SELECT 'dim_supplier', (SELECT count(*) FROM s)
 UNION ALL SELECT 'dim_category', (SELECT count(DISTINCT category_name) FROM shop_categories)
 UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dp)
 UNION ALL SELECT 'dim_date', (SELECT count(*) FROM (SELECT order_date FROM o UNION SELECT rental_date FROM r))
-UNION ALL SELECT 'fact_sales', (
-  SELECT count(*) FROM ol JOIN o ON o.order_id = ol.order_id
-  JOIN c ON c.customer_id = o.customer_id JOIN p ON p.product_id = ol.product_id
-  WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp))
-UNION ALL SELECT 'fact_rental', (
-  SELECT count(*) FROM rl JOIN r ON r.rental_id = rl.rental_id
-  JOIN c ON c.customer_id = r.customer_id JOIN p ON p.product_id = rl.product_id
-  WHERE c.email IN (SELECT email FROM dc) AND p.product_name IN (SELECT product_name FROM dp))
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM facts WHERE fact = 'fact_sales')
+UNION ALL SELECT 'fact_rental', (SELECT count(*) FROM facts WHERE fact = 'fact_rental')

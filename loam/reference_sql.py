@@ -9,15 +9,17 @@ several files need stand once in a ``<name>.part`` file; ``{{name}}`` in a
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
 def with_parts(sql: str) -> str:
-    """The SQL text with its ``{{name}}`` parts filled in."""
-    for part in _HERE.rglob("*.part"):
-        sql = sql.replace("{{" + part.stem + "}}", part.read_text())
+    """The SQL text with its ``{{name}}`` parts filled in, which may hold parts themselves."""
+    parts = {part.stem: part.read_text() for part in _HERE.rglob("*.part")}
+    while "{{" in sql:
+        sql = re.sub(r"\{\{(\w+)\}\}", lambda m: parts[m[1]], sql)
     return sql
 
 
