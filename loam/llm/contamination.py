@@ -25,9 +25,11 @@ MASKS = {
     12: ("1110111", "11010010011", "1111000101"),
     8: ("11111", "111011", "11001011"),
     4: ("1111", "10111", "11011", "11101"),
+    3: ("111",),
+    2: ("11",),
+    1: ("1",),
 }
 LONGEST_MASK = max(len(mask) for masks in MASKS.values() for mask in masks)
-LEAST_ITEM = 5
 FILTER_BITS = 1 << 24
 MISMATCH_COST = 3
 
@@ -39,7 +41,7 @@ def needed_words(item_words: int, min_words: int) -> int:
 
 def masks_for(needed: int) -> tuple[str, ...]:
     """The masks that find every passage of ``needed`` equal words."""
-    return next((masks for least, masks in MASKS.items() if needed >= least), MASKS[4])
+    return next((masks for least, masks in MASKS.items() if needed >= least), ())
 
 
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -56,9 +58,9 @@ def _item_rows(min_words: int):
             for item, a, b in zip(batch["item_id"].to_pylist(), at[:-1], at[1:]):
                 own = words[a:b]
                 masks = masks_for(needed_words(len(own), min_words))
-                seeds = [_seed_hashes(own if len(own) >= LEAST_ITEM else own[:0], m) for m in masks]
-                rows.append((item, own.tobytes(), np.concatenate(seeds).view(np.int64),
-                             np.concatenate([np.arange(len(s)) for s in seeds])))
+                seeds = [_seed_hashes(own, m) for m in masks]
+                rows.append((item, own.tobytes(), np.concatenate([own[:0], *seeds]).view(np.int64),
+                             np.concatenate([np.arange(len(s)) for s in [own[:0], *seeds]])))
             items, full, seeds, places = zip(*rows) if rows else ([],) * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(items, pa.int64()), pa.array(full, pa.binary()),
@@ -112,13 +114,14 @@ def _hits(bitmap: np.ndarray, margin: int, masks: list[str]):
                 first = max(at[d], place[own][0] - margin)
                 last = min(at[d + 1], place[own][-1] + margin)
                 rows.append((seed[own], place[own] - at[d], first - at[d],
-                             words[first:last].tobytes()))
-            seeds, places, firsts, near = zip(*rows) if rows else ([],) * 4
+                             words[first:last].tobytes(), at[d + 1] - at[d]))
+            seeds, places, firsts, near, sizes = zip(*rows) if rows else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(docs)), batch["text_hash"].take(pa.array(docs)),
                  pa.array(seeds, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64())),
-                 pa.array(firsts, pa.int64()), pa.array(near, pa.binary())],
-                ["doc_id", "text_hash", "seeds", "places", "first", "words"])
+                 pa.array(firsts, pa.int64()), pa.array(near, pa.binary()),
+                 pa.array(sizes, pa.int64())],
+                ["doc_id", "text_hash", "seeds", "places", "first", "words", "document_words"])
     return scan
 
 
@@ -157,23 +160,28 @@ def _widest(equal: np.ndarray) -> tuple[int, int]:
 
 
 def _verified(min_words: int):
+    """The best stretch of each item in each document, from all alignments of a document at once."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                item = np.frombuffer(r["item_words"], np.uint64)
-                near = np.frombuffer(r["words"], np.uint64)
-                needed = needed_words(len(item), min_words)
-                same, start, end = overlap(near, item, r["shift"] - r["first"], needed)
-                if same >= needed:
-                    rows.append((r["doc_id"], r["text_hash"], r["item_id"], start + r["first"],
-                                 end + r["first"], same, same / len(item)))
-            columns = list(zip(*rows)) or [[]] * 7
-            kinds = [pa.int64()] * 6 + [pa.float64()]
+                near, best = np.frombuffer(r["words"], np.uint64), {}
+                for line in r["lines"]:
+                    item = np.frombuffer(line["item_words"], np.uint64)
+                    same, start, end = overlap(near, item, line["shift"] - r["first"],
+                                               needed_words(len(item), min_words))
+                    if same >= needed_words(len(item), min_words):
+                        found = (same, -start, end, same / len(item))
+                        best[line["item_id"]] = max(found, best.get(line["item_id"], found))
+                rows += [(r["doc_id"], r["text_hash"], item, r["first"] - start, r["first"] + end,
+                          same, share, r["document_words"])
+                         for item, (same, start, end, share) in best.items()]
+            columns = list(zip(*rows)) or [[]] * 8
+            kinds = [pa.int64()] * 6 + [pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
                 ["doc_id", "text_hash", "item_id", "first_word", "end_word", "equal_words",
-                 "item_share"])
+                 "item_share", "document_words"])
     return verify
 
 
@@ -183,12 +191,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     One row for each document and item that share a stretch of ``min_words``
     equal words, about one in five of its words replaced at most; of a shorter
     item, four fifths of its words. Columns: doc_id, text_hash (tells rows
-    apart that repeat a doc_id), item_id, first_word, end_word, equal_words
-    and item_share, the part of the item found. No such stretch is missed,
-    whichever of its words are replaced. Words are split at white
-    space and compared in lower case. Items under five words are too short to tell and
-    are not looked for. Null and empty texts have no overlap; rows that repeat
-    are reported once.
+    apart that repeat a doc_id), item_id, first_word, end_word, equal_words,
+    item_share (the part of the item found) and document_words (the document's
+    length). No such stretch is missed, whichever of its words are replaced.
+    Words are split at white space and compared in lower case. Items of one to
+    four words are found word for word, which says little about a document that
+    holds much else. Items without words and null and empty texts have no
+    overlap; rows that repeat are reported once.
     """
     items = cut_lineage(mapped(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"),
@@ -207,19 +216,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     hits = cut_lineage(mapped(
         read, _hits(seed_filter(seeds), longest + LONGEST_MASK, masks),
         "doc_id long, text_hash long, seeds array<long>, places array<long>, first long, "
-        "words binary").withColumn("row", F.xxhash64("doc_id", "text_hash"))
+        "words binary, document_words long").withColumn("row", F.xxhash64("doc_id", "text_hash"))
         .dropDuplicates(["row", "doc_id", "text_hash"]))
     places = hits.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "row", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
     lines = (places.join(seeds, "seed")
              .select("row", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct())
-    compared = (lines.join(hits.drop("seeds", "places"), "row")
-                .join(items.select("item_id", "item_words").dropDuplicates(), "item_id"))
-    found = mapped(compared, _verified(min_words),
-                   "doc_id long, text_hash long, item_id long, first_word long, end_word long, "
-                   "equal_words long, item_share double")
-    best = F.max(F.struct("equal_words", -F.col("first_word"), "first_word", "end_word",
-                          "item_share")).alias("b")
-    return found.groupBy("doc_id", "text_hash", "item_id").agg(best).select(
-        "doc_id", "text_hash", "item_id", "b.first_word", "b.end_word", "b.equal_words",
-        "b.item_share")
+    # A document's words are shuffled once, however many alignments it has.
+    compared = (lines.join(items.select("item_id", "item_words").dropDuplicates(), "item_id")
+                .groupBy("row").agg(F.collect_list(F.struct("item_id", "item_words", "shift"))
+                                    .alias("lines"))
+                .join(hits.drop("seeds", "places"), "row"))
+    return mapped(compared, _verified(min_words),
+                  "doc_id long, text_hash long, item_id long, first_word long, end_word long, "
+                  "equal_words long, item_share double, document_words long")

@@ -14,6 +14,8 @@
 Large buckets and clusters are cut into blocks, and each pair of blocks is one
 piece of work; no partner or candidate is left out. Five minima in 25 bands
 miss a pair of similarity 0.8 once in 20,000, and more similar ones less often.
+Small sets also share a band for each of their first shingles, in an order all
+texts have in common, and so are never missed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from loam.session import cut_lineage
 
 MINIMA, BAND = 128, 5
 BANDS = MINIMA // BAND
+# Sets of up to so many shingles meet by their first shingles too, which misses no pair.
+SMALL_SET = 25
 BLOCK_ROWS, BLOCK_SHINGLES = 4096, 2_000_000
 _RNG = np.random.default_rng(128)
 _FACTOR = _RNG.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
@@ -61,8 +65,14 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def packed(least: np.ndarray) -> bytes:
-    """The low two bits of every minimum, 32 to a 64-bit word."""
-    pairs = (least & 3).astype(np.uint64).reshape(-1, 32)
+    """The low two bits of every minimum, 32 to a 64-bit word.
+
+    Minima are mixed first: all factors are odd, so the low bits of a minimum
+    alone would tell two shingles apart under all hash functions or under none.
+    """
+    x = (least ^ least >> np.uint32(16)) * np.uint32(0x7FEB352D)
+    x = (x ^ x >> np.uint32(15)) * np.uint32(0x846CA68B)
+    pairs = ((x ^ x >> np.uint32(16)) & 3).astype(np.uint64).reshape(-1, 32)
     return np.bitwise_or.reduce(pairs << np.arange(0, 64, 2, dtype=np.uint64), axis=1).tobytes()
 
 
@@ -73,7 +83,12 @@ def estimated(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 - unequal / MINIMA / 0.75
 
 
-def _signed(size: int):
+def first_shingles(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a sorted set that any two sets with ``percent`` in common share one of theirs."""
+    return shingles[:len(shingles) - -(-len(shingles) * percent // 100) + 1]
+
+
+def _signed(size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"], size)
@@ -86,8 +101,10 @@ def _signed(size: int):
                 nodes.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 marks.append(packed(least))
                 rows = least[:BANDS * BAND].astype(np.uint64).reshape(BANDS, BAND)
-                bands.append(mixed((rows * _BAND_FACTOR).sum(axis=1)
-                                   + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                own = mixed((rows * _BAND_FACTOR).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
+                if len(s) <= SMALL_SET:
+                    own = np.concatenate([own, first_shingles(s, percent)])
+                bands.append(own.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(nodes, pa.binary()), pa.array(marks, pa.binary()),
@@ -182,11 +199,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     while another row can. Rows that repeat a doc_id are told apart by
     text_hash; equal rows get equal results. Other columns are ignored.
     """
-    least = percent / 100 - 0.19  # 4.5 standard deviations of the estimate
+    least = percent / 100 - 0.25  # 6 standard deviations of the estimate
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"),
                        F.xxhash64("text").alias("text_hash"))
     signed = cut_lineage(mapped(
-        read, _signed(shingle_words), "doc_id long, text_hash long, n_shingles long, node binary, "
+        read, _signed(shingle_words, percent), "doc_id long, text_hash long, n_shingles long, node binary, "
                                       "bits binary, bands array<long>"))
     with_words = signed.filter("node IS NOT NULL")
     nodes = cut_lineage(with_words.groupBy("node").agg(

@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loam.llm.texts import mapped
 from loam.session import cut_lineage
@@ -28,6 +29,10 @@ from loam.session import cut_lineage
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPLITS = 64
 CACHED_WORDS = 400_000
+LONGEST_CACHED = 64  # characters; with the number of words this bounds the cache's bytes
+# Beyond so much white space in a row tiktoken runs out of stack.
+MOST_SPACE = 100_000
+_SPACE = re.compile(r"\s+")
 # A space between white space, or after it at the end, belongs to a longer token.
 _INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
@@ -44,7 +49,7 @@ class WordTokens(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        spec = json.loads(tokenizer_json)
+        self.spec, spec = tokenizer_json, json.loads(tokenizer_json)
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", []) if t["special"]}
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in piece): rank
@@ -53,10 +58,15 @@ class WordTokens(dict):
                                           special_tokens=special)
 
     def encoded(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        if len(text) > MOST_SPACE and max(map(len, _SPACE.findall(text)), default=0) > MOST_SPACE:
+            ids = Tokenizer.from_str(self.spec).encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.encoding.encode(text, allowed_special="all", disallowed_special=())
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_CACHED:
+            return self.encoded(" " + word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids = self.encoded(" " + word)
@@ -173,8 +183,14 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, capacity: int = 2048,
     Null texts are empty and take one place. Rows that repeat are packed each.
     """
     split = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SPLITS)).cast("int")
-    pieces = cut_lineage(token_pieces(docs, tokenizer_json, capacity, end_id)
-                         .withColumn("split", split))
+    every = cut_lineage(token_pieces(docs, tokenizer_json, capacity, end_id)
+                        .withColumn("split", split))
+    # Full pieces fill a sequence alone, so they need no plan; theirs have negative numbers.
+    full = every.filter(F.col("length") == capacity).select(
+        "doc_id", "piece", "start", "length", "ids_crc32",
+        (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    pieces = every.filter(F.col("length") < capacity)
     counted = pieces.groupBy("length", "split").count().toPandas()  # capacity * SPLITS rows at most
     counts = np.zeros((capacity + 1, SPLITS), np.int64)
     counts[counted["length"], counted["split"]] = counted["count"]
@@ -196,6 +212,7 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, capacity: int = 2048,
                                              [*kept, "sequence_id", "offset"])
 
     order = Window.partitionBy("length", "split").orderBy("doc_id", "piece", "ids_crc32")
-    return mapped(pieces.withColumn("nth", F.row_number().over(order)), place,
-                  "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                  "sequence_id long, offset long")
+    return full.unionByName(mapped(
+        pieces.withColumn("nth", F.row_number().over(order)), place,
+        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, "
+        "offset long"))

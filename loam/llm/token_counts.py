@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loam.llm.packing import byte_letters
+from loam.llm.packing import CACHED_WORDS, LONGEST_CACHED, byte_letters
 from loam.llm.texts import mapped
 
-CACHED_WORDS = 400_000
-
 
 class PieceCounter(dict):
     """Pieces per word; a dictionary that counts each word when it is first asked for.
@@ -68,9 +66,11 @@ class PieceCounter(dict):
                 return found, count
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = n = self.count(b" " + word.encode("utf-8", "replace"))
+        n = self.count(b" " + word.encode("utf-8", "replace"))
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = n
         return n
 
     def count(self, data: bytes) -> int:

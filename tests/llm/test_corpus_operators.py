@@ -117,7 +117,7 @@ def test_benchmark_passages_with_replaced_words(spark):
     found = benchmark_overlaps(spark.createDataFrame(texts, SCHEMA),
                                spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in found} == \
-        {(1, 1, 40, 28), (3, 2, 2, 6)}
+        {(1, 1, 40, 28), (3, 2, 2, 6), (5, 3, 0, 2)}
 
 
 def test_benchmark_items_with_any_fifth_of_their_words_replaced(spark):
