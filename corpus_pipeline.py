@@ -42,9 +42,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without_rows(docs, benchmark_overlaps(docs, benchmark))
+    """Drop documents that repeat a benchmark item.
+
+    An item of under five words tells only if it is most of the document.
+    """
+    found = benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without_rows(docs, found.filter(
+        "equal_words > 4.5 * item_share OR 2 * equal_words > document_words"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
