@@ -75,7 +75,8 @@ def license_places(docs: DataFrame) -> DataFrame:
         "row", "text_hash", "wording", "label", "exact", "pairs", "at", "place").distinct()
     where = ["row", "text_hash", "wording", "label", "exact", "pairs"]
     diagonals = votes.groupBy(*where, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("at").alias("first"))
+        F.count(F.lit(1)).alias("votes"), F.min("at").alias("first"),
+        F.collect_set("place").alias("places"))  # at most as many as the wording has
     exact = diagonals.filter("exact AND votes = pairs").select(
         "row", "text_hash", "label", "exact", F.col("diagonal").cast("long").alias("first_word"),
         F.lit(1.0).alias("share"))
@@ -87,9 +88,11 @@ def license_places(docs: DataFrame) -> DataFrame:
     merged = (diagonals.filter("NOT exact")
               .withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("nth", F.sum("new").over(line)).groupBy(*where, "nth")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
+              # A place of the wording counts once, however often the text repeats it.
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"),
+                   F.min("first").alias("first"))
               .filter(F.col("votes") >= least)
-              .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))))
+              .withColumn("share", F.col("votes") / F.col("pairs")))
     return exact.union(merged.select("row", "text_hash", "label", "exact",
                                      F.col("first").cast("long"), "share"))
 

@@ -2,9 +2,9 @@
 
 Assignments to secret names, cloud access keys and long hexadecimal strings
 are secrets by their form. A login name, a random-looking string or a network
-address is not, unless a part that completes it stands nearby: those weak
-candidates are joined with the other parts over overlapping scopes of the text
-and reported only if a complementary part shares a scope.
+address is not, unless another part that completes it stands nearby: those weak
+candidates are joined with the parts around them and reported only if a
+complementary one is among these.
 """
 
 from __future__ import annotations
@@ -79,17 +79,25 @@ def _of_kind(values: dict[str, int], kind: Column) -> Column:
 def linked_parts(parts: DataFrame) -> DataFrame:
     """The weak parts (row, text_hash, start, kind, end) that a complementary part completes.
 
-    Scopes are twice SCOPE characters long and start every SCOPE characters; a
-    part belongs to each scope it begins in, so parts up to SCOPE apart always
-    share one. A scope is summed up before the join, whatever it holds.
+    The two parts don't overlap, and at most SCOPE characters lie between them,
+    wherever they stand in the text. Each part meets those that begin in the
+    scope it ends in or the next one; a scope of that length holds few parts.
     """
-    near = F.floor(F.col("start") / SCOPE)
-    placed = parts.withColumn("scope", F.explode(F.array(near - 1, near)))
-    present = placed.groupBy("row", "text_hash", "scope").agg(
-        F.bit_or(_of_kind(ROLE, F.col("kind"))).alias("roles"))
-    return (placed.filter(F.col("kind") > 2).join(present, ["row", "text_hash", "scope"])
-            .filter(F.col("roles").bitwiseAND(_of_kind(COMPLETED_BY, F.col("kind"))) != 0)
-            .select("row", "text_hash", "start", "kind", "end").distinct())
+    part, scope = F.struct("start", "kind", "end"), F.floor(F.col("end") / SCOPE)
+    one = parts.select("row", "text_hash", part.alias("one"),
+                       F.explode(F.array(scope, scope + 1)).alias("scope"))
+    two = parts.select("row", "text_hash", part.alias("two"),
+                       F.floor(F.col("start") / SCOPE).alias("scope"))
+    between = F.col("two.start") - F.col("one.end")
+
+    def completed(weak: str, other: str) -> Column:
+        return F.when(_of_kind(COMPLETED_BY, F.col(f"{weak}.kind")).bitwiseAND(
+            _of_kind(ROLE, F.col(f"{other}.kind"))) != 0, F.col(weak))
+
+    return (one.join(two, ["row", "text_hash", "scope"]).filter(between.between(0, SCOPE))
+            .select("row", "text_hash", F.explode(F.array_compact(F.array(
+                completed("one", "two"), completed("two", "one")))).alias("part"))
+            .select("row", "text_hash", "part.*").distinct())
 
 
 def _written(spans: Column) -> Column:
