@@ -183,6 +183,18 @@ def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
             .repartition(key, "pair").sortWithinPartitions(key, "pair"))
 
 
+def with_fewer_links(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same texts, about one for each text.
+
+    A text gets one link per bucket, to whichever text comes first there. It
+    keeps the smallest of these, which the others are linked to instead.
+    """
+    least = F.array_min("roots")
+    return (links.groupBy("a").agg(F.collect_set("b").alias("roots"))
+            .select(F.explode(F.concat(F.array("a"), "roots")).alias("a"), least.alias("b"))
+            .filter("a <> b").distinct())
+
+
 def _row() -> Column:
     """Orders rows by doc_id, those without one last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
@@ -215,7 +227,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = banded.join(shared, "band").join(nodes.select("node", "bits"), "node")
     likely = mapped(_in_blocks(rows, "band", F.ceil(F.col("n") / BLOCK_ROWS)),
                     _links(["band", "pair"], least, None), "a binary, b binary")
-    clusters = components(likely)
+    clusters = components(with_fewer_links(likely))
 
     members = cut_lineage(clusters.join(nodes.drop("bands"), "node"))
     sizes = members.groupBy("root").agg(
