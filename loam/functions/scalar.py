@@ -82,8 +82,3 @@ def completed_years(birth: str | Column, on: str | Column) -> Column:
 
 def phone_digits(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r"[^0-9]", "")
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """A value and NULL differ; two NULLs are equal."""
-    return ~a.eqNullSafe(b)

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loam.tables import TableSpec
-
 
 def _names_where(conds: dict[str, Column]) -> Column:
     """Array of the names whose condition is true."""
@@ -66,26 +64,6 @@ def foreign_key_violations(child: DataFrame, table: str, key: str, column: str,
                     F.lit(column).alias("column_name"), F.col(column).alias("missing_id")))
 
 
-def spec_violations(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> dict:
-    """All checks a spec declares, as named DataFrames of violations."""
-    out = {}
-    if spec.required:
-        out["not_null"] = not_null_violations(df, spec.name, spec.key, spec.required)
-    uniq = [spec.key, *spec.unique]
-    out["unique"] = unique_violations(df, spec.name, uniq)
-    if spec.limits:
-        out["length"] = length_violations(df, spec.name, spec.key, spec.limits)
-    refs = [foreign_key_violations(df, spec.name, spec.key, r.column, parents[r.parent],
-                                   r.parent_key)
-            for r in spec.references if r.parent in parents]
-    if refs:
-        fk = refs[0]
-        for r in refs[1:]:
-            fk = fk.unionByName(r)
-        out["foreign_key"] = fk
-    return out
-
-
 def restrict_violations(deleted: DataFrame, parent_table: str, parent_key: str,
                         child: DataFrame, child_table: str, column: str) -> DataFrame:
     """parent_table, parent_id, child_table, children for deleted parents still referenced.

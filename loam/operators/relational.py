@@ -46,10 +46,15 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return out.select(*[F.col(c) for c in target.columns])
 
 
-def lookup_key(df: DataFrame, mapping: DataFrame, on: str, key_from: str,
-               key_to: str) -> DataFrame:
-    """Translate ``on`` through ``mapping`` (on -> key_to); unmatched rows drop out."""
-    return df.join(mapping.select(F.col(key_from).alias(on), key_to), on)
+def signed_differences(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows that came or went between two states, with ``copies``: how many more there are now.
+
+    Rows are compared by ``columns`` alone, NULL equal to NULL, and counted
+    before they are shuffled. Rows as frequent as before are left out.
+    """
+    signed = (before.select(*columns, F.lit(-1).alias("copies"))
+              .unionByName(after.select(*columns, F.lit(1).alias("copies"))))
+    return signed.groupBy(*columns).agg(F.sum("copies").alias("copies")).filter("copies <> 0")
 
 
 def lookup_scalar(dim: DataFrame, cond: Column, column: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions.scalar import BIRTH_FLOOR, email_is_valid, is_true
+from loam.operators import discovery
 from loam.operators import integrity as I
 from loam.operators.cleansing import cascade
 from loam.session import run_dir
@@ -172,3 +173,8 @@ def warehouse_integrity_report(spark: SparkSession, root: str) -> DataFrame:
         if refs:
             parts.append(count(_union(refs), name, "foreign_key"))
     return _union(parts).filter(F.col("violations") > 0)
+
+
+def discover_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the nine feeds refer to which feed's key, told by their values alone."""
+    return discovery.discover_references(read_feeds(spark, root))
