@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loam.functions.scalar import HISTORY_START
 from loam.operators import history as H
 from loam.operators import warehouse as W
+from loam.operators.recorded_history import recorded_history
 from loam.operators.relational import lookup_scalar
 from loam.operators.sales import REVENUE, sales
 from loam.session import run_dir
@@ -34,6 +35,17 @@ def product_history_update(spark: SparkSession, root: str, as_of: str = HISTORY_
     return snapshot(product_history(spark, root, as_of), f"{out}/dim_product_history")
 
 
+def product_history_with_late_changes(spark: SparkSession, root: str,
+                                      as_of: str = HISTORY_START,
+                                      out: str | None = None) -> DataFrame:
+    """Write the history on both time axes: late changes split closed versions, and what was
+    known before stays (read it with :func:`loam.operators.recorded_history.known_after`)."""
+    t = read_feeds(spark, root, ["shop_products", "shop_product_changes"])
+    out = out or run_dir(spark, "recorded_history")
+    return snapshot(recorded_history(t["shop_products"], t["shop_product_changes"], as_of),
+                    f"{out}/product_history_recorded")
+
+
 def scd2_detect_changes(spark: SparkSession, root: str) -> DataFrame:
     """Which feed images differ from the catalogue row, and in which columns."""
     t = read_feeds(spark, root, ["shop_products", "shop_product_changes"])
