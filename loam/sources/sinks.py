@@ -24,16 +24,25 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
 
 
 def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
-    """Write the marker that makes a run folder visible to readers."""
-    spark.range(1, numPartitions=1).select(F.lit(note).alias("note")) \
-        .write.mode("overwrite").parquet(f"{folder}/{COMMIT_MARKER}")
+    """Make a run folder visible to readers, or point them at something new in it.
+
+    A marker is added beside the earlier ones, which stay valid until it is complete.
+    """
+    marker = _markers(spark, folder)
+    turn = 1 + (0 if marker is None else marker.agg(F.max("turn")).first()[0] or 0)
+    spark.range(1, numPartitions=1).select(F.lit(note).alias("note"), F.lit(turn).alias("turn")) \
+        .write.mode("append").parquet(f"{folder}/{COMMIT_MARKER}")
 
 
 def committed_note(spark: SparkSession, folder: str) -> str | None:
-    """The note in the folder's marker, None where there is no marker."""
-    marker = read_optional(spark, f"{folder}/{COMMIT_MARKER}")
-    row = marker.first() if marker is not None else None
-    return None if row is None else row["note"]
+    """The note in the folder's last marker, None where there is no marker."""
+    marker = _markers(spark, folder)
+    return None if marker is None else marker.agg(
+        F.max_by("note", F.coalesce("turn", F.lit(0)))).first()[0]
+
+
+def _markers(spark: SparkSession, folder: str) -> DataFrame | None:
+    return read_optional(spark, f"{folder}/{COMMIT_MARKER}", "note string, turn int")
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str],
