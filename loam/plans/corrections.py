@@ -1,4 +1,4 @@
-"""Corrections of a stored warehouse: erase, merge and compact, each as one committed run.
+"""Corrections of a stored warehouse: erase, merge, resync and compact, each one committed run.
 
 A warehouse is otherwise only appended to. These jobs take rows away or change
 them without rewriting the files they are in, and settle the names of what
@@ -11,14 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.operators.identity import identity_clusters
+from loam.operators.keys import max_key
 from loam.operators.warehouse import date_map
+from loam.plans.refresh import refresh
 from loam.plans.store import WarehouseStore, name_hash, new_run
-from loam.session import cut_lineage
+from loam.session import cut_lineage, run_dir
 from loam.tables import WAREHOUSE, WAREHOUSE_ORDER
 
 FACTS = ("fact_sales", "fact_rental")
 FILE_BYTES = 128 << 20
 
+# What tells a warehouse row from others, whatever its surrogate keys: those come second.
+IDENTITY = {"dim_customer": ("email", ("customer_key",)),
+            "dim_supplier": ("contact_email", ("supplier_key",)),
+            "dim_category": ("category_name", ("category_key",)),
+            "dim_product": ("product_name", ("product_history_id", "product_id")),
+            "dim_date": ("date", ("date_key",)),
+            "fact_sales": ("order_detail_id", ("sales_id",)),
+            "fact_rental": ("rental_detail_id", ("rental_fact_id",))}
+
 
 def customers_inactive_since(store: WarehouseStore, day: str) -> DataFrame:
     """customer_key of customers with facts, all of them before ``day``."""
@@ -121,6 +132,62 @@ def merge_customers(spark: SparkSession, warehouse: str) -> DataFrame:
                     .cast("decimal(38,2)").alias("amount")))
 
 
+def resync(spark: SparkSession, t: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Bring the warehouse in line with the operational tables ``t``, whatever it was loaded from.
+
+    Afterwards it holds what a refresh from ``t`` builds in an empty warehouse,
+    which this job does aside to compare with. Rows keep their surrogate keys
+    as long as their email, name, date or line remains, so only rows that
+    differ are taken away or written. Of several versions of a product the
+    first stays, with today's values. A warehouse in which customers or
+    categories were erased or merged is refused: a rebuild would undo that.
+
+    Returns per table the rows before and after, and those deleted and added; a
+    changed row is one of each.
+    """
+    store, run = WarehouseStore(spark, warehouse), new_run()
+    if any(store.settled(table) is not None for table in ("dim_customer", "dim_category")):
+        raise ValueError(f"{warehouse} had rows erased or merged, which a resync would undo")
+    aside = run_dir(spark, "resync")
+    refresh(spark, t, aside)
+    rebuilt, moved, report = WarehouseStore(spark, aside), {}, []
+    for table in WAREHOUSE_ORDER:
+        spec, stored = WAREHOUSE[table], store.stored(table)
+        rows = rebuilt.visible(table)
+        for ref in spec.references:
+            keys = moved[ref.parent].select(F.col(ref.parent_key).alias(ref.column),
+                                            F.col(f"_{ref.parent_key}").alias("_to"))
+            rows = rows.join(keys, ref.column, "left").withColumn(ref.column, F.col("_to")).drop("_to")
+        rows, moved[table] = _with_stored_keys(table, rows, stored)
+        rows = cut_lineage(rows.select(*spec.names))
+        same = [rows[c].eqNullSafe(stored[c]) for c in spec.names]
+        gone = cut_lineage(stored.join(rows, same, "left_anti"))
+        fresh = cut_lineage(rows.join(stored, same, "left_anti"))
+        before, added = stored.count(), fresh.count()
+        if added:
+            store.write_step(table, run, fresh)
+        deleted = store.remove(table, run, gone)
+        report.append((table, before, deleted, added, before - deleted + added))
+    if store.steps_done(run):
+        store.commit(run)
+    return spark.createDataFrame(report, "table_name string, rows_before long, "
+                                 "rows_deleted long, rows_added long, rows_after long")
+
+
+def _with_stored_keys(table: str, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` under the keys that ``stored`` has for them, or new ones above those.
+
+    Also returns, for each row, the keys it came with and, after an
+    underscore, those it has now.
+    """
+    name, keys = IDENTITY[table]
+    held = stored.groupBy(name).agg(F.min_by(F.struct(*keys), keys[0]).alias("_held"))
+    rows = rows.join(held, name, "left").withColumns({
+        f"_{k}": F.coalesce(f"_held.{k}", F.col(k) + max_key(stored, k)) for k in keys})
+    moved = rows.select(*keys, *[f"_{k}" for k in keys])
+    return rows.withColumns({k: F.col(f"_{k}") for k in keys}), moved
+
+
 def compact(spark: SparkSession, warehouse: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each table of many small files into files of about ``file_bytes``.
 
