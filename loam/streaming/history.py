@@ -33,9 +33,14 @@ def _keyed(history: DataFrame) -> DataFrame:
     return history.withColumn("product_history_id", F.xxhash64("product_id", "start_date"))
 
 
+def _first_versions(products: DataFrame, as_of: str) -> DataFrame:
+    """The catalogue's versions under provisional keys, which :func:`_keyed` replaces."""
+    return H.enable_history(products.withColumn("product_history_id", F.col("product_id")), as_of)
+
+
 def initial_history(products: DataFrame, path: str, as_of: str = HISTORY_START) -> None:
     """Write the catalogue's first versions, before the stream starts."""
-    (_keyed(H.enable_history(products, as_of))
+    (_keyed(_first_versions(products, as_of))
      .write.mode("errorifexists").parquet(f"{path}/batch_id={CATALOGUE}"))
 
 
@@ -64,9 +69,9 @@ def start_product_history(changes: DataFrame, products: DataFrame, history_path:
             return  # at most ``buckets`` values above
         ids = arrived.select("product_id").distinct()
         known = log.filter(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
-        built = H.build_history(products.join(ids, "product_id", "left_semi"),
-                                known.join(ids, "product_id", "left_semi")
-                                .drop("bucket", "batch_id"), as_of)
+        built = H.apply_changes(
+            _first_versions(products.join(ids, "product_id", "left_semi"), as_of),
+            known.join(ids, "product_id", "left_semi").drop("bucket", "batch_id"))
         _keyed(built).write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}")
 
     writer = (changes.writeStream.foreachBatch(apply)
