@@ -67,3 +67,22 @@ def test_history_stream_survives_a_batch_cut_short(spark, tmp_path):
     got = SH.read_history(spark, history).select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert want.count() == 5
+
+
+def test_daily_totals_keep_few_state_partitions(spark, tmp_path):
+    _land(spark, [(1, 1, dt.date(2020, 1, 20), dt.datetime(2020, 3, 1))], "shop_orders",
+          str(tmp_path / "orders"))
+    amounts = spark.createDataFrame([(1, Decimal(5), 1)],
+                                    "order_id long, revenue decimal(20,2), lines long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        orders = SS.read_feed_stream(spark, str(tmp_path / "orders"), "shop_orders", 1)
+        SS.start_daily_revenue_watermarked(orders, amounts, str(tmp_path / "daily"),
+                                           str(tmp_path / "checkpoint")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = [p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert 1 <= len(state) <= 4
+    assert SS.latest_daily_revenue(spark, str(tmp_path / "daily")).count() == 1
