@@ -8,6 +8,8 @@ import pytest
 
 from jobs import JOBS
 from loam.plans import reports
+from loam.sources import csv
+from loam.tables import FEEDS
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|CartesianProduct|BroadcastNestedLoopJoin")
 
@@ -31,3 +33,17 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_year_of_a_shortfall_reaches_the_scan(spark, small):
     plan = _plan(reports.stock_shortfall(spark, small))
     assert "GreaterThanOrEqual(order_date,2024-01-01), LessThan(order_date,2025-01-01" in plan
+
+
+@pytest.mark.parametrize("order_by", ["category_id", None])
+def test_the_task_that_writes_a_csv_file_sorts_nothing(spark, tmp_path, monkeypatch, order_by):
+    written = []
+    coalesce = type(spark.range(1)).coalesce
+    monkeypatch.setattr(type(spark.range(1)), "coalesce",
+                        lambda df, n: written.append(_plan(df)) or coalesce(df, n))
+    rows = spark.createDataFrame([(k, f"kind {k}") for k in (3, 1, 2)],
+                                 FEEDS["shop_categories"].schema)
+    csv.write_csv_feed(rows, str(tmp_path / "out"), FEEDS["shop_categories"], order_by)
+    assert len(written) == 1 and "Sort" not in written[0]
+    text = next((tmp_path / "out").glob("*.csv")).read_text("latin-1").split("\n")[1:4]
+    assert (text if order_by else sorted(text)) == ["kind 1", "kind 2", "kind 3"]
