@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loam.operators.relational import spread_join
+
 
 def _names_where(conds: dict[str, Column]) -> Column:
     """Array of the names whose condition is true."""
@@ -58,8 +60,10 @@ def length_violations(df: DataFrame, table: str, key: str,
 def foreign_key_violations(child: DataFrame, table: str, key: str, column: str,
                            parent: DataFrame, parent_key: str) -> DataFrame:
     """table_name, row_id, column_name, missing_id for non-NULL references to no parent."""
-    parents = parent.select(F.col(parent_key).alias(column)).distinct()
-    return (child.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    parents = parent.select(F.col(parent_key).alias(column))
+    references = child.select(key, column) if key != column else child.select(key)
+    return (spread_join(references.filter(F.col(column).isNotNull()), parents, column, key,
+                        "left_anti")
             .select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"),
                     F.lit(column).alias("column_name"), F.col(column).alias("missing_id")))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from loam.operators import history as H
 from loam.operators import identity
 from loam.operators import warehouse as W
+from loam.operators.integrity import foreign_key_violations
 from loam.operators.keys import assign_keys
-from loam.operators.pricing import header_totals
+from loam.operators.pricing import header_totals, order_line_price
 
 
 def test_keys_are_dense_and_independent_of_partitioning(spark):
@@ -240,3 +241,35 @@ def test_change_detection_with_and_without_null_safety(spark):
     plain = H.detect_changes(products, changes, null_safe=False).first()
     assert (safe.changed_columns, safe.is_change) == (["description"], True)
     assert (plain.changed_columns, plain.is_change) == ([], False)
+
+
+def _largest_task(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_lines_of_a_best_seller_are_priced_and_checked_in_many_tasks(spark):
+    # Nine lines in ten name product 1; product 7 comes twice, one line's product is unknown.
+    lines = spark.range(20_000).selectExpr(
+        "id AS order_detail_id", "CAST(1 AS int) AS quantity",
+        "CASE WHEN id = 0 THEN NULL WHEN id = 10 THEN 99 WHEN id % 10 = 0 THEN 2 + id % 7 ELSE 1 END"
+        " AS product_id")
+    products = spark.createDataFrame([(i, Decimal(i)) for i in (*range(1, 9), 7)],
+                                     "product_id long, price decimal(10,2)")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        priced = order_line_price(lines, products)
+        assert _largest_task(priced) < 10_000
+        plain = lines.join(products, "product_id", "left").select(
+            *lines.columns, (F.col("price") * F.col("quantity")).cast("decimal(10,2)").alias("price"))
+        assert priced.exceptAll(plain).isEmpty() and plain.exceptAll(priced).isEmpty()
+        args = (lines, "lines", "order_detail_id", "product_id")
+        known = foreign_key_violations(*args, products, "product_id")
+        assert [(r.row_id, r.missing_id) for r in known.collect()] == [(10, 99)]
+        dangling = foreign_key_violations(*args, products.filter("product_id > 1"), "product_id")
+        assert dangling.count() == 18_001 and _largest_task(dangling) < 10_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
