@@ -20,8 +20,9 @@ from loam.session import cut_lineage
 def _distinct_rows(df: DataFrame, numbers: list[str]) -> DataFrame:
     """The 64-bit columns of ``df`` with rows equal in every column counted once."""
     others = [c for c in df.columns if c not in numbers]
-    text = F.sha2(F.to_json(F.struct(*others)), 256) if others else F.lit(None).cast("string")
-    return df.select(*numbers, text.alias("_others")).distinct().select(*numbers)
+    # Short, as every row carries it; it only tells apart rows whose numbers are all equal.
+    rest = F.xxhash64(F.to_json(F.struct(*others))) if others else F.lit(0)
+    return df.select(*numbers, rest.alias("_others")).distinct().select(*numbers)
 
 
 def _values(df: DataFrame, table: str) -> DataFrame | None:
