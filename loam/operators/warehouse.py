@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loam.functions.scalar import HISTORY_START, OPEN_END, date_parts, instant, money, \
     period_days
 from loam.operators.keys import assign_any_keys, assign_keys, max_key
-from loam.operators.relational import new_rows
+from loam.operators.relational import new_rows, spread_join
 from loam.session import cut_lineage
 
 CUSTOMER_COLS = ("first_name", "last_name", "email", "phone_number", "birth_date", "address",
@@ -223,11 +223,13 @@ def fact_lines_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     ``source_product_id`` is the product the line itself names; it is not stored.
     """
     heads = (orders.select("order_id", "customer_id", F.col("order_date").alias("date"))
-             .join(customer_map(customers, dim_customer), "customer_id")
+             .transform(spread_join, customer_map(customers, dim_customer), "customer_id",
+                        "order_id", seen_in=orders)
              .join(date_map(dim_date), "date"))
     return (lines.select("order_detail_id", "order_id", "product_id", "quantity")
             .join(heads, "order_id")
-            .join(product_map(products, dim_product, loadable), "product_id")
+            .transform(spread_join, product_map(products, dim_product, loadable), "product_id",
+                       "order_id", seen_in=lines)
             .select("customer_key", F.col("_dim_product").alias("product_id"), "date_key",
                     "order_detail_id", "quantity",
                     money("price", "quantity").alias("total_price"),
