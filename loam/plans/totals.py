@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions.scalar import money
-from loam.operators.relational import signed_differences
+from loam.operators.relational import signed_differences, spread_join
 from loam.session import run_dir
 from loam.sources.feeds import read_optional
 
@@ -43,10 +43,13 @@ def amount_differences(before: dict[str, DataFrame], after: dict[str, DataFrame]
     def amount(price: str) -> Column:
         return F.coalesce(F.col(price) * F.col("quantity"), F.lit(0)).cast(SUM)
 
-    moved = lines.join(new, "product_id").select(
+    moved = spread_join(lines, new, "product_id", "order_id",
+                        seen_in=after["shop_order_lines"]).select(
         "order_id", (F.col("copies") * priced("_new")).alias("lines"),
         (F.col("copies") * amount("_new")).cast(SUM).alias("amount"))
-    changed = before["shop_order_lines"].join(repriced, "product_id").select(
+    changed = spread_join(before["shop_order_lines"].select("order_id", "product_id", "quantity"),
+                          repriced, "product_id", "order_id",
+                          seen_in=after["shop_order_lines"]).select(
         "order_id", (priced("_new") - priced("_old")).alias("lines"),
         (amount("_new") - amount("_old")).cast(SUM).alias("amount"))
     return (moved.unionByName(changed).filter(F.col("order_id").isNotNull()).groupBy("order_id")
