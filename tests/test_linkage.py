@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from loam.operators import identity
 from loam.operators import linkage as L
 
 SCHEMA = ("record_id long, first_name string, last_name string, email string, "
@@ -69,6 +70,23 @@ def test_crowded_address_pairs_only_equal_birth_dates(spark):
     assert pairs == {(i, i + 1) for i in range(0, 20, 2)}
 
 
+def test_lookup_keys_are_shuffled_once(spark):
+    rows = people(40) + [(100 + r[0], *r[1:]) for r in people(40)]
+    pairs = L.candidate_pairs(L._people(spark.createDataFrame(rows, SCHEMA), "record_id"))
+    assert len(pairs.collect()) >= 40
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count(" Exchange hashpartitioning(key#") == 1
+
+
+def test_values_of_one_record_take_no_part_in_grouping(spark, monkeypatch):
+    kept, cut = [], identity.cut_lineage
+    monkeypatch.setattr(identity, "cut_lineage", lambda df: kept.append(cut(df)) or kept[-1])
+    members = [(i, f"own {i}") for i in range(50)] + [(7, "both"), (9, "both"), (9, "both"), (3, None)]
+    found = identity.linked_groups(spark.createDataFrame(members, "id long, value string"))
+    assert {r.id: r.label for r in found.collect()} == {i: 7 if i == 9 else i for i in range(50)}
+    assert max(df.count() for df in kept) == 2
+
+
 def test_one_slip(spark):
     cases = [("anna", "ana", True), ("anna", "annas", True), ("anna", "anne", True),
              ("anna", "nana", True), ("anna", "anna", True), ("anna", "enne", False), ("", "ab", False)]
