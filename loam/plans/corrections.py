@@ -61,15 +61,17 @@ def erase(spark: SparkSession, warehouse: str, customers: DataFrame,
     report = {table: [before[table], 0, 0, None] for table in WAREHOUSE_ORDER}
     for table, keys, name in (("dim_customer", customers, "email"),
                               ("dim_category", categories, "category_name")):
-        gone = cut_lineage(store.stored(table).join(keys.distinct(), WAREHOUSE[table].key,
-                                                    "left_semi"))
+        gone = cut_lineage(store.stored(table).select("load_run", WAREHOUSE[table].key, name)
+                           .join(keys.distinct(), WAREHOUSE[table].key, "left_semi"))
         report[table][1] = store.remove(table, run, gone)
         if report[table][1]:
             store.settle(table, run, gone.select(name_hash(name), F.lit(None).alias("key")))
         if table == "dim_customer":
             for fact in FACTS:
-                lost = cut_lineage(store.stored(fact).join(gone.select("customer_key"),
-                                                           "customer_key", "left_semi"))
+                facts = store.stored(fact).select("load_run", WAREHOUSE[fact].key,
+                                                  "customer_key", "total_price")
+                lost = cut_lineage(facts.join(gone.select("customer_key"), "customer_key",
+                                              "left_semi"))
                 report[fact][1] = store.remove(fact, run, lost)
                 report[fact][3] = lost.agg(F.coalesce(
                     F.sum("total_price"), F.lit(0)).cast("decimal(38,2)")).first()[0]

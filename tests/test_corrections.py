@@ -83,6 +83,16 @@ def test_an_erased_customer_goes_with_all_facts_for_good(spark, loaded):
     assert contents(spark, warehouse) == after
 
 
+def test_erasing_looks_for_facts_by_few_columns(spark, loaded, monkeypatch):
+    _, warehouse = loaded
+    searched, remove = {}, WarehouseStore.remove
+    monkeypatch.setattr(WarehouseStore, "remove", lambda store, table, run, rows: searched.update(
+        {table: set(rows.columns)}) or remove(store, table, run, rows))
+    C.erase(spark, warehouse, keys(spark, warehouse, "bo@x.org"), spark.createDataFrame([], NOTHING))
+    assert searched["fact_sales"] == {"load_run", "sales_id", "customer_key", "total_price"}
+    assert searched["dim_customer"] == {"load_run", "customer_key", "email"}
+
+
 def test_only_customers_with_old_facts_alone_are_inactive(spark, loaded):
     _, warehouse = loaded
     store = WarehouseStore(spark, warehouse)
