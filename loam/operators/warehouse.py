@@ -217,12 +217,15 @@ def date_map(dim_date: DataFrame) -> DataFrame:
 
 def fact_lines_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
                      products: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                     dim_date: DataFrame, loadable: DataFrame | None = None) -> DataFrame:
+                     dim_date: DataFrame, loadable: DataFrame | None = None,
+                     order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order lines resolved to dimension keys and priced at the source product price.
 
-    ``source_product_id`` is the product the line itself names; it is not stored.
+    ``source_product_id`` is the product the line itself names; it is not
+    stored. ``order_columns`` names columns of ``orders`` to keep with each line.
     """
-    heads = (orders.select("order_id", "customer_id", F.col("order_date").alias("date"))
+    heads = (orders.select("order_id", "customer_id", F.col("order_date").alias("date"),
+                           *order_columns)
              .transform(spread_join, customer_map(customers, dim_customer), "customer_id",
                         "order_id", seen_in=orders)
              .join(date_map(dim_date), "date"))
@@ -233,7 +236,7 @@ def fact_lines_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame,
             .select("customer_key", F.col("_dim_product").alias("product_id"), "date_key",
                     "order_detail_id", "quantity",
                     money("price", "quantity").alias("total_price"),
-                    F.col("product_id").alias("source_product_id")))
+                    F.col("product_id").alias("source_product_id"), *order_columns))
 
 
 def fact_lines_rental(lines: DataFrame, rentals: DataFrame, customers: DataFrame,

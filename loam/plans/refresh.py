@@ -16,7 +16,7 @@ from loam.operators.history import apply_changes
 from loam.operators.keys import max_key
 from loam.operators.relational import new_rows
 from loam.plans.store import COMMIT_STEP, WarehouseStore, name_hash, new_run
-from loam.session import run_dir
+from loam.session import cut_lineage, run_dir
 from loam.sources.jdbc import snapshot_remote
 from loam.tables import FEEDS, OPERATIONAL, WAREHOUSE, WAREHOUSE_ORDER
 
@@ -183,15 +183,18 @@ def recover_sales(spark: SparkSession, t: dict[str, DataFrame], warehouse: str)
 
     Refreshes skip a line when an earlier run left a fact of the same
     customer, product and date, though it may be another purchase. Facts name
-    their order line, so the lines without one are an anti-join.
+    their order line, so the lines without one are an anti-join, and only those
+    are resolved and priced.
     """
     store, run = WarehouseStore(spark, warehouse), new_run()
     facts = store.visible("fact_sales")
-    lines = W.fact_lines_sales(t["shop_order_lines"], t["shop_orders"], t["shop_customers"],
+    missing = cut_lineage(new_rows(
+        t["shop_order_lines"].select("order_detail_id", "order_id", "product_id", "quantity"),
+        facts, ["order_detail_id"]))
+    lines = W.fact_lines_sales(missing, t["shop_orders"], t["shop_customers"],
                                t["shop_products"], store.visible("dim_customer"),
                                store.visible("dim_product"), store.visible("dim_date"))
-    missing = new_rows(lines, facts, ["order_detail_id"])
-    store.write_step("fact_sales", run, W.keyed_sales(missing, facts))
+    store.write_step("fact_sales", run, W.keyed_sales(lines, facts))
     store.commit(run)
     added = spark.read.schema(WAREHOUSE["fact_sales"].schema).parquet(
         f"{warehouse}/fact_sales/load_run={run}")

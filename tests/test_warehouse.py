@@ -125,6 +125,21 @@ def test_skipped_purchases_are_recovered_once(spark):
     assert sorted(r.quantity for r in _facts(spark, wh).collect()) == [2, 5]
 
 
+def test_only_lines_without_a_fact_are_resolved_to_recover_them(spark, monkeypatch):
+    t = _feeds(spark, [(1, 1, D(2024, 5, 1), TS)], [(1, 1, 1, 2), (2, 1, 1, 3)])
+    wh, resolved = _wh(), []
+    refresh(spark, t | {"shop_order_lines": t["shop_order_lines"].filter("quantity = 2")}, wh)
+    resolve = W.fact_lines_sales
+
+    def seen(lines, *args, **kwargs):
+        resolved.extend(r.order_detail_id for r in lines.collect())
+        return resolve(lines, *args, **kwargs)
+
+    monkeypatch.setattr(W, "fact_lines_sales", seen)
+    assert recover_sales(spark, t, wh).first().facts_recovered == 1
+    assert resolved == [2]
+
+
 def test_a_failed_ingest_leaves_no_table_and_can_be_repeated(spark):
     good = _feeds(spark, [(1, 1, D(2024, 5, 1), TS)], [(1, 1, 1, 2)])
     bad = {**good, "shop_orders": good["shop_orders"].unionByName(good["shop_orders"])}
