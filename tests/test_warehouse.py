@@ -80,6 +80,22 @@ def test_a_product_with_two_versions_gives_one_fact(spark):
     assert facts.count() == 1
 
 
+def test_lines_get_their_names_as_they_are_resolved(spark):
+    t = _feeds(spark, [(1, 1, D(2024, 5, 1), TS)], [(1, 1, 1, 2), (2, 1, 2, 3)])
+    dims = W.build_dimensions(t)
+    dims["dim_product"] = H.edit_current(
+        dims["dim_product"], F.col("product_name") == "Basil seeds",
+        {"product_name": F.lit("Sweet basil")}, "2024-03-01 00:00:00")
+    three = dims["dim_customer"], dims["dim_product"], dims["dim_date"]
+    args = (t["shop_order_lines"], t["shop_orders"], t["shop_customers"], t["shop_products"],
+            *three)
+    columns = ["order_detail_id", "customer_email", "product_name", "date", "total_price"]
+    named = W.fact_lines_sales(*args, named=True).select(columns).collect()
+    assert sorted(named) == sorted(
+        W.describe_sales(W.fact_lines_sales(*args), *three).select(columns).collect())
+    assert "Sweet basil" in {r.product_name for r in named}
+
+
 def test_repeat_refresh_adds_nothing(spark):
     t = _feeds(spark, [(1, 1, D(2024, 5, 1), TS)], [(1, 1, 1, 2)])
     wh = _wh()
