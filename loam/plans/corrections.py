@@ -7,13 +7,15 @@ they took, so that a later refresh from unchanged feeds does not bring it back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.operators.identity import identity_clusters
 from loam.operators.keys import max_key
 from loam.operators.warehouse import date_map
-from loam.plans.refresh import refresh
+from loam.plans.refresh import append_tables
 from loam.plans.store import WarehouseStore, name_hash, new_run
 from loam.session import cut_lineage, run_dir
 from loam.tables import WAREHOUSE, WAREHOUSE_ORDER
@@ -150,21 +152,25 @@ def resync(spark: SparkSession, t: dict[str, DataFrame], warehouse: str) -> Data
     store, run = WarehouseStore(spark, warehouse), new_run()
     if any(store.settled(table) is not None for table in ("dim_customer", "dim_category")):
         raise ValueError(f"{warehouse} had rows erased or merged, which a resync would undo")
-    aside = run_dir(spark, "resync")
-    refresh(spark, t, aside)
-    rebuilt, moved, report = WarehouseStore(spark, aside), {}, []
+    aside, keyed = run_dir(spark, "resync"), WarehouseStore(spark, run_dir(spark, "resync-keyed"))
+    dimensions = [table for table in WAREHOUSE_ORDER if table not in FACTS]
+    rebuilt, moved, report = append_tables(spark, t, aside, dimensions), {}, []
     for table in WAREHOUSE_ORDER:
-        spec, stored = WAREHOUSE[table], store.stored(table)
-        rows = rebuilt.visible(table)
-        for ref in spec.references:
-            keys = moved[ref.parent].select(F.col(ref.parent_key).alias(ref.column),
-                                            F.col(f"_{ref.parent_key}").alias("_to"))
+        if table == FACTS[0]:  # facts come with the dimension keys they shall have
+            keyed.commit(run)
+            rebuilt |= append_tables(spark, t, keyed.root, list(FACTS))
+        spec, stored, rows = WAREHOUSE[table], store.stored(table), rebuilt[table]
+        for ref in spec.references if table in dimensions else ():
+            keys = moved[ref.parent].select(F.col(f"_from_{ref.parent_key}").alias(ref.column),
+                                            F.col(ref.parent_key).alias("_to"))
             rows = rows.join(keys, ref.column, "left").withColumn(ref.column, F.col("_to")).drop("_to")
-        rows, moved[table] = _with_stored_keys(table, rows, stored)
-        rows = cut_lineage(rows.select(*spec.names))
-        same = [rows[c].eqNullSafe(stored[c]) for c in spec.names]
-        gone = cut_lineage(stored.join(rows, same, "left_anti"))
-        fresh = cut_lineage(rows.join(stored, same, "left_anti"))
+        rows = cut_lineage(_with_stored_keys(table, rows, stored))
+        if table in dimensions:
+            keyed.write_step(table, run, rows)
+            moved[table] = rows
+        kept = rows.filter("_same").select(spec.key)
+        gone = cut_lineage(stored.select("load_run", spec.key).join(kept, spec.key, "left_anti"))
+        fresh = rows.filter("NOT _same")
         before, added = stored.count(), fresh.count()
         if added:
             store.write_step(table, run, fresh)
@@ -176,18 +182,21 @@ def resync(spark: SparkSession, t: dict[str, DataFrame], warehouse: str) -> Data
                                  "rows_deleted long, rows_added long, rows_after long")
 
 
-def _with_stored_keys(table: str, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_stored_keys(table: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``rows`` under the keys that ``stored`` has for them, or new ones above those.
 
-    Also returns, for each row, the keys it came with and, after an
-    underscore, those it has now.
+    ``_same`` tells whether the stored row equals the new one. The keys a row
+    came with stay beside them, named ``_from_`` and the key.
     """
     name, keys = IDENTITY[table]
-    held = stored.groupBy(name).agg(F.min_by(F.struct(*keys), keys[0]).alias("_held"))
-    rows = rows.join(held, name, "left").withColumns({
-        f"_{k}": F.coalesce(f"_held.{k}", F.col(k) + max_key(stored, k)) for k in keys})
-    moved = rows.select(*keys, *[f"_{k}" for k in keys])
-    return rows.withColumns({k: F.col(f"_{k}") for k in keys}), moved
+    columns = WAREHOUSE[table].names
+    held = stored.groupBy(name).agg(F.min_by(F.struct(*columns), keys[0]).alias("_held"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_held.{c}"))
+                                   for c in columns if c not in keys], F.col("_held").isNotNull())
+    now = {k: F.coalesce(f"_held.{k}", F.col(k) + max_key(stored, k)) for k in keys}
+    return rows.join(held, name, "left").select(
+        *[now[c].alias(c) if c in keys else F.col(c) for c in columns], same.alias("_same"),
+        *[F.col(k).alias(f"_from_{k}") for k in keys])
 
 
 def compact(spark: SparkSession, warehouse: str, file_bytes: int = FILE_BYTES) -> DataFrame:

@@ -71,6 +71,24 @@ def test_resync_gives_a_rebuild_and_keeps_keys(spark, before_and_after):
     assert again.filter("rows_deleted + rows_added > 0").isEmpty()
 
 
+def test_facts_are_rebuilt_under_the_stored_dimension_keys(spark, before_and_after, monkeypatch):
+    old, new = before_and_after
+    warehouse, loaded = new_warehouse(spark, old), {}
+    append = C.append_tables
+
+    def seen(*args):
+        loaded.update(append(*args))
+        return loaded
+
+    monkeypatch.setattr(C, "append_tables", seen)
+    stored = {r.order_detail_id: r.customer_key for r in
+              WarehouseStore(spark, warehouse).visible("fact_sales").collect()}
+    C.resync(spark, new, warehouse)
+    rebuilt = {r.order_detail_id: r.customer_key for r in loaded["fact_sales"].collect()}
+    assert set(stored) & set(rebuilt)
+    assert all(rebuilt[line] == stored[line] for line in set(stored) & set(rebuilt))
+
+
 def test_resync_stopped_midway_changes_nothing(spark, before_and_after, monkeypatch):
     old, new = before_and_after
     warehouse = new_warehouse(spark, old)
