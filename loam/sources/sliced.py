@@ -23,17 +23,19 @@ SLICES = 8
 SAMPLE_ROWS = 200_000
 
 
-def slice_ends(df: DataFrame, columns: list[str], slices: int = SLICES,
-               sample_rows: int = SAMPLE_ROWS) -> dict[str, list]:
+def random_rows(df: DataFrame, about: int = SAMPLE_ROWS) -> DataFrame:
+    """About so many random rows of ``df``, or all if there are fewer."""
+    share = min(1.0, about / max(1, df.count()))
+    return df if share == 1 else df.sample(share, seed=7)
+
+
+def slice_ends(sample: DataFrame, columns: list[str], slices: int = SLICES) -> dict[str, list]:
     """For each column the last value of every slice but the last, in ascending order.
 
-    Taken from about ``sample_rows`` random rows, or all if there are fewer. The
-    sample only decides how even the slices are. A value is never split, so a
-    very frequent one makes its slice larger.
+    The sample, which is collected, only decides how even the slices are. A value
+    is never split, so a very frequent one makes its slice larger.
     """
-    share = min(1.0, sample_rows / max(1, df.count()))
-    rows = df.select(*columns)
-    rows = (rows if share == 1 else rows.sample(share, seed=7)).collect()
+    rows = sample.select(*columns).collect()
     ends = {}
     for c in columns:
         counts = Counter(r[c] for r in rows if r[c] is not None)
@@ -54,14 +56,15 @@ def _slice(value: Column, ends: list) -> Column:
 
 
 def write_sliced(df: DataFrame, path: str, columns: list[str], key: str,
-                 slices: int = SLICES) -> None:
+                 slices: int = SLICES, sample: DataFrame | None = None) -> None:
     """Store ``df`` at a new ``path``, to be searched by any of ``columns``.
 
     ``key`` is a unique column; it spreads a large combination over several
     tasks and files. At most ``slices`` to the power of the number of columns
-    folders arise.
+    folders arise. Where rows of ``df`` are costly to compute, pass a ``sample`` of
+    them (see :func:`random_rows`); otherwise one is drawn here.
     """
-    ends = slice_ends(df, columns, slices)
+    ends = slice_ends(random_rows(df) if sample is None else sample, columns, slices)
     parts = [f"{c}_slice" for c in columns]
     write_clustered(df.withColumns({p: _slice(F.col(c), ends[c]) for p, c in zip(parts, columns)}),
                     path, partition_by=parts, cluster_by=columns[:1], tie_break=[key])

@@ -85,6 +85,15 @@ def test_any_column_finds_its_rows_in_a_small_share(spark):
     assert search(spark, path, "customer", "nobody").collect() == []
 
 
+def test_a_sample_decides_the_slices(spark):
+    df = spark.range(100).select("id", (F.col("id") % 10).alias("shelf"))
+    path = f"{tempfile.mkdtemp()}/facts"
+    write_sliced(df, path, ["shelf"], "id", slices=2, sample=df.filter("shelf < 4"))
+    last = spark.read.parquet(path).groupBy("shelf_slice").agg(F.max("shelf")).collect()
+    assert dict(last) == {0: 1, 1: 9}
+    assert search(spark, path, "shelf", 7).count() == 10
+
+
 def test_an_empty_table_has_no_cost(spark):
     df = spark.createDataFrame([], "id long, customer string, customer_slice int")
     assert search_cost(df, "customer").collect() == []
